@@ -58,8 +58,11 @@ def derive_order_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def derive_production_rows(production: DataFrame) -> DataFrame:
-    """Row-level stage of the production KPIs: parsed start, month and a 0..100 range flag."""
+def derive_production_rows(production: DataFrame, keep=()) -> DataFrame:
+    """Row-level stage of the production KPIs: parsed start, month and a 0..100 range flag.
+
+    ``keep`` names further input columns to carry along (such as ``extracted_at``).
+    """
     start = as_timestamp(production, "start_date", strict=True)
     pct = F.col("percent_complete")
     return production.withColumn("start_ts", start).select(
@@ -70,6 +73,7 @@ def derive_production_rows(production: DataFrame) -> DataFrame:
         "percent_complete",
         "defects",
         (pct.isNull() | pct.between(0, 100)).alias("pct_in_range"),
+        *keep,
     )
 
 
