@@ -1,0 +1,14 @@
+"""Writers for published results."""
+
+from kpiloom.sinks.targets import Target, publish, standard_targets
+from kpiloom.sinks.writers import (
+    read_parquet_export,
+    sink_csv,
+    sink_parquet,
+    sink_table,
+    sink_workbooks,
+    workbook_name,
+)
+
+__all__ = ["Target", "publish", "standard_targets", "read_parquet_export", "sink_csv", "sink_parquet",
+           "sink_table", "sink_workbooks", "workbook_name"]

@@ -3,3 +3,6 @@
 from kpiloom.sources.tables import read_sources, scan_table, table_path
 
 __all__ = ["read_sources", "scan_table", "table_path"]
+from kpiloom.sources.files import NULL_TOKENS, empty_frame, scan_csv, scan_optional, scan_workbooks
+
+__all__ += ["NULL_TOKENS", "empty_frame", "scan_csv", "scan_optional", "scan_workbooks"]
