@@ -224,3 +224,28 @@ def kpi_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def kpi_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first three monthly KPI rows in report order."""
     return reports.kpi_preview(_monthly(spark, base_dir))
+
+
+# --- models ----------------------------------------------------------------------------------
+
+def site_kpi_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites clustered by their monthly KPI profiles."""
+    from kpiloom.operators import modeling
+
+    return modeling.site_kpi_clusters(_monthly(spark, base_dir))
+
+
+def order_volume_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's order count per site from its monthly history."""
+    from kpiloom.operators import modeling
+
+    orders = _t(spark, base_dir, "site_orders")
+    return modeling.order_volume_forecast(kpi.order_kpis(orders).withColumn(
+        "year_month_date", kpi.month_start("year_month")))
+
+
+def completion_time_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted lead days of open orders, from a model trained on completed orders."""
+    from kpiloom.operators import modeling
+
+    return modeling.predict_open_lead_times(_t(spark, base_dir, "site_orders"))

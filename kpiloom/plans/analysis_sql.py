@@ -274,3 +274,6 @@ KPI_PREVIEW_SQL = f"""
 WITH {KPI}
 SELECT * FROM (SELECT *, row_number() OVER (ORDER BY encode(site), encode(year_month)) AS position FROM kpi)
 WHERE position <= 3"""
+
+# The final state of the continuous KPI query: the monthly KPI table without run stamp.
+KPI_STREAMING_SQL = KPI_MONTHLY_SQL

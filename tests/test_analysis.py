@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from compare import assert_same_rows
 from kpiloom.plans import analysis_jobs as aj
 from kpiloom.plans import analysis_sql as asql
 
