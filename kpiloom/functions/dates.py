@@ -19,28 +19,46 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def iso_layout(col) -> Column:
+    """True when text has the ISO date or date-time layout (digits checked by the cast).
+
+    Position checks replace a regular expression: the separators sit at fixed places, the
+    text starts and ends with a digit, and the cast that follows rejects non-digits inside
+    the fields. Equivalent to ``ISO_DATE_PATTERN`` for text that also casts successfully.
+    """
+    c = _col(col)
+    n = F.length(c)
+
+    def at(pos, ch):
+        return F.substring(c, pos, 1) == F.lit(ch)
+
+    def digit(pos):
+        return F.substring(c, pos, 1).between("0", "9")
+
+    date_part = at(5, "-") & at(8, "-") & digit(1) & digit(n)
+    time_part = at(11, " ") & at(14, ":") & at(17, ":")
+    return ((n == 10) | ((n == 19) & time_part)) & date_part
+
+
 def parse_time_lenient(col) -> Column:
     """Parse ISO text to ``timestamp_ntz``; text that is not a real ISO date gives null.
 
     Used for completion dates: junk such as ``TBD`` or ``31.02.2024`` means "not completed".
     """
     c = _col(col)
-    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast(T.TimestampNTZType()))
+    return F.when(iso_layout(c), c.try_cast(T.TimestampNTZType()))
 
 
 def parse_time_strict(col, what: str = "date") -> Column:
     """Parse ISO text to ``timestamp_ntz``; null or blank text gives null, other text fails.
 
     Used for creation and start dates: a malformed value there is a broken extract, so the
-    job stops with a message naming the value instead of silently moving rows.
+    job stops with a message naming the value instead of silently moving rows. The parse runs
+    once per row; the check for blank text only runs when the parse gave nothing.
     """
     c = _col(col)
-    parsed = parse_time_lenient(c)
-    return (
-        F.when(c.isNull() | (F.trim(c) == ""), F.lit(None).cast(T.TimestampNTZType()))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast(T.TimestampNTZType()))
-    )
+    failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast(T.TimestampNTZType())
+    return F.coalesce(parse_time_lenient(c), F.when(c.isNotNull() & (F.trim(c) != ""), failure))
 
 
 def as_timestamp(df, name: str, strict: bool) -> Column:
@@ -91,6 +109,24 @@ def year_label(ts) -> Column:
     return F.coalesce(F.substring(_date_text(ts), 1, 4), F.lit(NAT_LABEL))
 
 
+def period_start(ts, period: str) -> Column:
+    """First day of the calendar month, quarter or year of a timestamp, as a date."""
+    unit = {"month": "month", "quarter": "quarter", "year": "year"}[period]
+    return F.trunc(F.to_date(_col(ts)), unit)
+
+
+def period_label(start, period: str) -> Column:
+    """Label of a period start date: ``YYYY-MM``, ``YYYY-Qn`` or ``YYYY``; ``NaT`` when null."""
+    text = F.col(start).cast("string") if isinstance(start, str) else start.cast("string")
+    if period == "month":
+        label = F.substring(text, 1, 7)
+    elif period == "quarter":
+        label = F.concat(F.substring(text, 1, 4), F.lit("-Q"), F.quarter(_col(start)).cast("string"))
+    else:
+        label = F.substring(text, 1, 4)
+    return F.coalesce(label, F.lit(NAT_LABEL))
+
+
 def month_start(label) -> Column:
     """First day of a ``YYYY-MM`` label as a date; ``NaT`` and other labels give null."""
     return F.concat(_col(label), F.lit("-01")).try_cast(T.DateType())

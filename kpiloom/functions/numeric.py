@@ -20,13 +20,23 @@ def nan_to_null(col) -> Column:
 
 
 def money(col, scale: int = MONEY_SCALE) -> Column:
-    """Float amount as an exact decimal (NaN becomes null) so sums do not depend on order."""
-    return nan_to_null(col).cast(T.DecimalType(28, scale))
+    """Float amount as an exact count of its smallest unit (cents), NaN as null.
+
+    Inputs hold whole cents, so the scaled value is an integer up to float noise; rounding it
+    gives the exact cent count. Sums of these longs are exact and do not depend on the order
+    of addition, and they stay in fast fixed-width arithmetic.
+    """
+    return F.round(nan_to_null(col) * F.lit(float(10 ** scale))).cast(T.LongType())
+
+
+def from_money(col, scale: int = MONEY_SCALE) -> Column:
+    """Cent count back to a float amount (the nearest double to the exact decimal value)."""
+    return _col(col).cast(T.DoubleType()) / F.lit(float(10 ** scale))
 
 
 def exact_sum(col, scale: int = MONEY_SCALE) -> Column:
-    """Order-independent sum of a float amount: decimal sum, returned as double (null if none)."""
-    return F.sum(money(col, scale)).cast(T.DoubleType())
+    """Order-independent sum of a float amount, returned as double (null if none)."""
+    return from_money(F.sum(money(col, scale)), scale)
 
 
 def safe_ratio(num, den) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import NAT_LABEL, month_label, parse_time_lenient, run_stamp, whole_days
-from kpiloom.functions.numeric import money, round_half_even, safe_ratio
+from kpiloom.functions.numeric import from_money, money, round_half_even, safe_ratio
 from kpiloom.operators import kpi
 
 
@@ -86,7 +86,7 @@ def defect_spike_months(production: DataFrame, factor: float = 3.0, min_lots: in
 
 def _mean_money(cond):
     amount = F.when(cond, money("cost"))
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double"))
+    return F.try_divide(from_money(F.sum(amount)), F.count(amount).cast("double"))
 
 
 def cost_per_completed_order(orders: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def kpi_rollup(orders: DataFrame, production: DataFrame) -> DataFrame:
     rolled = base.rollup("site", "year").agg(
         F.coalesce(F.sum("orders_count"), F.lit(0)).cast("long").alias("orders_count"),
         F.coalesce(F.sum("completed_count"), F.lit(0)).cast("long").alias("completed_count"),
-        F.coalesce(F.sum("cost"), F.lit(0)).cast("double").alias("cost_total"),
+        from_money(F.coalesce(F.sum("cost"), F.lit(0))).alias("cost_total"),
         F.coalesce(F.sum("defects"), F.lit(0)).cast("long").alias("defects_total"),
         F.coalesce(F.sum("production_count"), F.lit(0)).cast("long").alias("production_count"),
         F.grouping_id().alias("_gid"),

@@ -15,12 +15,12 @@ from kpiloom.functions.dates import (
     as_timestamp,
     month_label,
     month_start,
-    quarter_label,
+    period_label,
+    period_start,
     run_stamp,
     whole_days,
-    year_label,
 )
-from kpiloom.functions.numeric import money, nan_to_null, round_half_even, safe_ratio
+from kpiloom.functions.numeric import from_money, money, nan_to_null, round_half_even, safe_ratio
 from kpiloom.operators.relational import (
     align_facts,
     attach_scalar,
@@ -30,8 +30,6 @@ from kpiloom.operators.relational import (
     table_size,
 )
 
-PERIODS = {"month": month_label, "quarter": quarter_label, "year": year_label}
-
 ORDER_FILL = {"orders_count": 0, "completed_count": 0, "avg_lead_days": 0.0, "cost_total": 0.0}
 PRODUCTION_FILL = {"avg_percent_complete": 0.0, "defects_total": 0, "production_count": 0}
 
@@ -77,18 +75,22 @@ def derive_production_rows(production: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def _period_column(ts_col: str, period: str):
-    return PERIODS[period](F.col(ts_col))
+def _order_facts(orders: DataFrame) -> DataFrame:
+    created = as_timestamp(orders, "created_at", strict=True)
+    completed = as_timestamp(orders, "completed_at", strict=False)
+    rows = orders.withColumns({"created_ts": created, "completed_ts": completed})
+    return rows.select("order_id", "site", "created_ts", "completed_ts",
+                       whole_days("created_ts", "completed_ts").alias("lead_days"), "cost")
 
 
-def order_measures(scale_decimal: bool = False):
-    """Partial-aggregatable order measures; cost stays decimal when ``scale_decimal``."""
+def order_measures(in_cents: bool = False):
+    """Partial-aggregatable order measures; cost stays an exact cent count when ``in_cents``."""
     cost = F.sum(money("cost"))
     return [
         F.count("order_id").alias("orders_count"),
         F.count("completed_ts").alias("completed_count"),
         F.avg("lead_days").alias("avg_lead_days"),
-        (cost if scale_decimal else cost.cast(T.DoubleType())).alias("cost_total"),
+        (cost if in_cents else from_money(cost)).alias("cost_total"),
     ]
 
 
@@ -99,15 +101,18 @@ def order_kpis(orders: DataFrame, period: str = "month", period_col: str = "year
     orders_count counts non-null ids (repeats included); completed_count counts rows whose
     completion date parses, in the creation period; avg_lead_days is the mean floored lead
     time over them (0 if none, 2 places, ties to even); cost_total is the exact cost sum
-    (NaN as missing, 0 if none).
+    (NaN as missing, 0 if none). Rows are grouped on the period's start date and the text
+    label is made once per group, after the aggregation.
     """
-    rows = derive_order_rows(orders)
+    rows = drop_null_keys(_order_facts(orders), keys)
+    group = list(keys)
     if period is not None:
-        rows = rows.withColumn(period_col, _period_column("created_ts", period))
-    group = list(keys) + ([period_col] if period is not None else [])
-    agg = drop_null_keys(rows, keys).groupBy(*group).agg(*order_measures())
+        rows = rows.withColumn("_start", period_start("created_ts", period))
+        group.append("_start")
+    agg = rows.groupBy(*group).agg(*order_measures())
+    label = [period_label("_start", period).alias(period_col)] if period is not None else []
     return agg.select(
-        *group,
+        *keys, *label,
         "orders_count",
         "completed_count",
         round_half_even(F.coalesce("avg_lead_days", F.lit(0.0)), 2).alias("avg_lead_days"),
@@ -123,17 +128,19 @@ def production_kpis(production: DataFrame, period: str = "month", period_col: st
     2 places, ties to even); defects_total the defect sum (0 if none); production_count the
     number of non-null lot ids (reused numbers and repeats count).
     """
-    rows = derive_production_rows(production)
+    rows = drop_null_keys(production, keys).withColumn("start_ts", as_timestamp(production, "start_date", strict=True))
+    group = list(keys)
     if period is not None:
-        rows = rows.withColumn(period_col, _period_column("start_ts", period))
-    group = list(keys) + ([period_col] if period is not None else [])
-    agg = drop_null_keys(rows, keys).groupBy(*group).agg(
+        rows = rows.withColumn("_start", period_start("start_ts", period))
+        group.append("_start")
+    agg = rows.groupBy(*group).agg(
         F.avg("percent_complete").alias("avg_percent_complete"),
         F.sum("defects").alias("defects_total"),
         F.count("prod_id").alias("production_count"),
     )
+    label = [period_label("_start", period).alias(period_col)] if period is not None else []
     return agg.select(
-        *group,
+        *keys, *label,
         round_half_even("avg_percent_complete", 2).alias("avg_percent_complete"),
         F.coalesce("defects_total", F.lit(0)).cast("long").alias("defects_total"),
         "production_count",

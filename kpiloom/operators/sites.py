@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.numeric import exact_sum, money
+from kpiloom.functions.numeric import exact_sum, from_money, money
 from kpiloom.functions.sites import canonical_site_map
 from kpiloom.operators import kpi
 
@@ -99,7 +99,7 @@ def kpi_reconciliation(orders: DataFrame, production: DataFrame) -> DataFrame:
     monthly = kpi.kpi_monthly(orders, production, with_date=False, with_stamp=False)
     sums = monthly.groupBy("site").agg(
         F.sum("orders_count").alias("kpi_orders"),
-        F.sum(money("cost_total")).cast("double").alias("kpi_cost"),
+        from_money(F.sum(money("cost_total"))).alias("kpi_cost"),
         F.sum("production_count").alias("kpi_lots"),
         F.sum("defects_total").alias("kpi_defects"),
     )

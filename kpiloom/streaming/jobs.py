@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import month_end
-from kpiloom.functions.numeric import money, round_half_even
+from kpiloom.functions.numeric import from_money, money, round_half_even
 from kpiloom.operators import history, kpi, quality
 
 # Measures of the monthly KPIs that can be kept as running state (all additive or countable).
@@ -65,7 +65,7 @@ def finish_running_kpis(state: DataFrame) -> DataFrame:
     return state.select(
         "site", "year_month", "orders_count", "completed_count",
         round_half_even(F.coalesce(mean_lead, F.lit(0.0)), 2).alias("avg_lead_days"),
-        F.coalesce(F.col("cost_sum").cast("double"), F.lit(0.0)).alias("cost_total"),
+        F.coalesce(from_money("cost_sum"), F.lit(0.0)).alias("cost_total"),
         round_half_even(F.coalesce(mean_pct, F.lit(0.0)), 2).alias("avg_percent_complete"),
         F.coalesce(F.col("defects_total"), F.lit(0)).cast("long").alias("defects_total"),
         "production_count",
@@ -118,7 +118,7 @@ def finish_order_kpis(state: DataFrame) -> DataFrame:
     return state.select(
         "site", "year_month", "orders_count", "completed_count",
         round_half_even(F.coalesce(mean_lead, F.lit(0.0)), 2).alias("avg_lead_days"),
-        F.coalesce(F.col("cost_sum").cast("double"), F.lit(0.0)).alias("cost_total"))
+        F.coalesce(from_money("cost_sum"), F.lit(0.0)).alias("cost_total"))
 
 
 def _start(writer, available_now: bool):
