@@ -30,6 +30,10 @@ from kpiloom.operators.relational import (
     table_size,
 )
 
+from kpiloom.schemas import KPI_ENRICHED as _KPI_ENRICHED
+
+KPI_ENRICHED_FIELDS = _KPI_ENRICHED.fields
+
 ORDER_FILL = {"orders_count": 0, "completed_count": 0, "avg_lead_days": 0.0, "cost_total": 0.0}
 PRODUCTION_FILL = {"avg_percent_complete": 0.0, "defects_total": 0, "production_count": 0}
 
