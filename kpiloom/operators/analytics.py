@@ -157,12 +157,17 @@ def distinct_orders_exact(orders: DataFrame) -> DataFrame:
     return agg.withColumn("repeated", F.col("orders_count") - F.col("distinct_orders"))
 
 
-def distinct_orders_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count and a HyperLogLog estimate of distinct order numbers per site and month."""
+def distinct_orders_approx(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Row count and an HLL-sketch estimate of distinct order numbers per site and month.
+
+    The sketches (DataSketches HLL, ``2**lg_config_k`` buckets) are merged from partial
+    aggregates on the map side; small groups are counted exactly by the sketch's list mode,
+    large ones with a relative standard error of about ``1.04 / sqrt(2**lg_config_k)``.
+    """
     rows = kpi.derive_order_rows(orders).where(F.col("site").isNotNull())
     return rows.groupBy("site", "year_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("distinct_orders_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).cast("double").alias("distinct_orders_estimate"))
 
 
 def lead_time_quantiles_approx(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
