@@ -19,6 +19,19 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def _name(col):
+    """SQL reference of a column given by name, or None for a Column expression."""
+    return "`" + col.replace("`", "``") + "`" if isinstance(col, str) else None
+
+
+def _iso_layout_sql(c: str) -> str:
+    n = f"length({c})"
+    date_part = (f"substring({c}, 5, 1) = '-' AND substring({c}, 8, 1) = '-' "
+                 f"AND substring({c}, 1, 1) BETWEEN '0' AND '9' AND substring({c}, {n}, 1) BETWEEN '0' AND '9'")
+    time_part = f"substring({c}, 11, 1) = ' ' AND substring({c}, 14, 1) = ':' AND substring({c}, 17, 1) = ':'"
+    return f"(({n} = 10 OR ({n} = 19 AND {time_part})) AND {date_part})"
+
+
 def iso_layout(col) -> Column:
     """True when text has the ISO date or date-time layout (digits checked by the cast).
 
@@ -26,7 +39,10 @@ def iso_layout(col) -> Column:
     text starts and ends with a digit, and the cast that follows rejects non-digits inside
     the fields. Equivalent to ``ISO_DATE_PATTERN`` for text that also casts successfully.
     """
-    c = _col(col)
+    name = _name(col)
+    if name is not None:
+        return F.expr(_iso_layout_sql(name))
+    c = col
     n = F.length(c)
 
     def at(pos, ch):
@@ -45,8 +61,10 @@ def parse_time_lenient(col) -> Column:
 
     Used for completion dates: junk such as ``TBD`` or ``31.02.2024`` means "not completed".
     """
-    c = _col(col)
-    return F.when(iso_layout(c), c.try_cast(T.TimestampNTZType()))
+    name = _name(col)
+    if name is not None:
+        return F.expr(f"CASE WHEN {_iso_layout_sql(name)} THEN try_cast({name} AS TIMESTAMP_NTZ) END")
+    return F.when(iso_layout(col), col.try_cast(T.TimestampNTZType()))
 
 
 def parse_time_strict(col, what: str = "date") -> Column:
@@ -58,7 +76,7 @@ def parse_time_strict(col, what: str = "date") -> Column:
     """
     c = _col(col)
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast(T.TimestampNTZType())
-    return F.coalesce(parse_time_lenient(c), F.when(c.isNotNull() & (F.trim(c) != ""), failure))
+    return F.coalesce(parse_time_lenient(col), F.when(c.isNotNull() & (F.trim(c) != ""), failure))
 
 
 def as_timestamp(df, name: str, strict: bool) -> Column:
@@ -71,19 +89,24 @@ def as_timestamp(df, name: str, strict: bool) -> Column:
     return parse_time_strict(name, name) if strict else parse_time_lenient(name)
 
 
-def _time_of_day(ts: Column) -> Column:
-    return ts - F.to_date(ts).cast(T.TimestampNTZType())
-
-
 def whole_days(start, end) -> Column:
     """Elapsed whole days from ``start`` to ``end``, rounded down (may be negative).
 
     23:00 to 01:00 the next day is 0 days; 12:00 to 06:00 the same day is -1. Null when either
     end is null. Computed from calendar days and time of day, so it is exact and zone-free.
     """
+    s, e = _name(start), _name(end)
+    if s is not None and e is not None:
+        tod = "({0} - CAST(CAST({0} AS DATE) AS TIMESTAMP_NTZ))"
+        return F.expr(f"CAST(datediff(CAST({e} AS DATE), CAST({s} AS DATE)) AS BIGINT)"
+                      f" - CASE WHEN {tod.format(e)} < {tod.format(s)} THEN 1 ELSE 0 END")
     s, e = _col(start), _col(end)
+
+    def tod(ts):
+        return ts - F.to_date(ts).cast(T.TimestampNTZType())
+
     days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
-    return days - F.when(_time_of_day(e) < _time_of_day(s), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    return days - F.when(tod(e) < tod(s), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
 def _date_text(ts) -> Column:
@@ -112,6 +135,9 @@ def year_label(ts) -> Column:
 def period_start(ts, period: str) -> Column:
     """First day of the calendar month, quarter or year of a timestamp, as a date."""
     unit = {"month": "month", "quarter": "quarter", "year": "year"}[period]
+    name = _name(ts)
+    if name is not None:
+        return F.expr(f"trunc(CAST({name} AS DATE), '{unit}')")
     return F.trunc(F.to_date(_col(ts)), unit)
 
 
