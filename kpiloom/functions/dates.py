@@ -153,6 +153,37 @@ def period_label(start, period: str) -> Column:
     return F.coalesce(label, F.lit(NAT_LABEL))
 
 
+def period_key(ts, period: str) -> Column:
+    """Integer key of the calendar period of a timestamp, -1 when the timestamp is missing.
+
+    Month keys are ``yyyymm``, quarter keys ``yyyyq``, year keys ``yyyy``. Grouping and joining
+    on this never-null integer lets both sides of the KPI alignment keep the partitioning of
+    their aggregates, and the text label is formatted once per group afterwards.
+    """
+    name = _name(ts)
+    ref = name if name is not None else None
+    if ref is not None:
+        d = f"CAST({ref} AS DATE)"
+        body = {"month": f"year({d}) * 100 + month({d})", "quarter": f"year({d}) * 10 + quarter({d})",
+                "year": f"year({d})"}[period]
+        return F.expr(f"coalesce({body}, -1)")
+    d = F.to_date(_col(ts))
+    body = {"month": F.year(d) * 100 + F.month(d), "quarter": F.year(d) * 10 + F.quarter(d), "year": F.year(d)}[period]
+    return F.coalesce(body, F.lit(-1))
+
+
+def period_key_label(key, period: str) -> Column:
+    """Text label of a period key: ``YYYY-MM``, ``YYYY-Qn`` or ``YYYY``; ``NaT`` for -1."""
+    k = _col(key)
+    if period == "month":
+        label = F.format_string("%04d-%02d", (k / 100).cast("int"), k % 100)
+    elif period == "quarter":
+        label = F.format_string("%04d-Q%d", (k / 10).cast("int"), k % 10)
+    else:
+        label = F.format_string("%04d", k)
+    return F.when(k == -1, F.lit(NAT_LABEL)).otherwise(label)
+
+
 def month_start(label) -> Column:
     """First day of a ``YYYY-MM`` label as a date; ``NaT`` and other labels give null."""
     return F.concat(_col(label), F.lit("-01")).try_cast(T.DateType())

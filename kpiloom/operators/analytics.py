@@ -100,10 +100,7 @@ def cost_per_completed_order(orders: DataFrame) -> DataFrame:
 
 def kpis_by(orders: DataFrame, production: DataFrame, period, period_col) -> DataFrame:
     """KPIs recomputed from the rows at another grain (``period`` None means the whole site)."""
-    keys = ["site"] + ([period_col] if period else [])
-    o = kpi.order_kpis(orders, period=period, period_col=period_col)
-    p = kpi.production_kpis(production, period=period, period_col=period_col)
-    aligned = kpi.align_kpis(o, p, keys)
+    aligned = kpi.aligned_kpis(orders, production, period=period, period_col=period_col)
     return kpi.finish_kpis(aligned, with_date=False, with_stamp=False)
 
 

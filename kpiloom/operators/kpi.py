@@ -15,8 +15,8 @@ from kpiloom.functions.dates import (
     as_timestamp,
     month_label,
     month_start,
-    period_label,
-    period_start,
+    period_key,
+    period_key_label,
     run_stamp,
     whole_days,
 )
@@ -98,6 +98,43 @@ def order_measures(in_cents: bool = False):
     ]
 
 
+def _order_agg(orders: DataFrame, period, keys) -> DataFrame:
+    """Order measures per keys and period key (``_pkey``), before rounding and labelling."""
+    rows = drop_null_keys(_order_facts(orders), keys)
+    group = list(keys)
+    if period is not None:
+        rows = rows.withColumn("_pkey", period_key("created_ts", period))
+        group.append("_pkey")
+    return rows.groupBy(*group).agg(*order_measures())
+
+
+def _production_agg(production: DataFrame, period, keys) -> DataFrame:
+    """Production measures per keys and period key (``_pkey``), before rounding and labelling."""
+    rows = drop_null_keys(production, keys).withColumn("start_ts", as_timestamp(production, "start_date", strict=True))
+    group = list(keys)
+    if period is not None:
+        rows = rows.withColumn("_pkey", period_key("start_ts", period))
+        group.append("_pkey")
+    return rows.groupBy(*group).agg(
+        F.avg("percent_complete").alias("avg_percent_complete"),
+        F.sum("defects").alias("defects_total"),
+        F.count("prod_id").alias("production_count"),
+    )
+
+
+def _order_columns():
+    return [
+        F.coalesce("orders_count", F.lit(0)).alias("orders_count"),
+        F.coalesce("completed_count", F.lit(0)).alias("completed_count"),
+        round_half_even(F.coalesce("avg_lead_days", F.lit(0.0)), 2).alias("avg_lead_days"),
+        F.coalesce("cost_total", F.lit(0.0)).alias("cost_total"),
+    ]
+
+
+def _label(period, period_col):
+    return [period_key_label("_pkey", period).alias(period_col)] if period is not None else []
+
+
 def order_kpis(orders: DataFrame, period: str = "month", period_col: str = "year_month",
                keys=("site",)) -> DataFrame:
     """Order KPIs per site and creation period.
@@ -105,23 +142,11 @@ def order_kpis(orders: DataFrame, period: str = "month", period_col: str = "year
     orders_count counts non-null ids (repeats included); completed_count counts rows whose
     completion date parses, in the creation period; avg_lead_days is the mean floored lead
     time over them (0 if none, 2 places, ties to even); cost_total is the exact cost sum
-    (NaN as missing, 0 if none). Rows are grouped on the period's start date and the text
-    label is made once per group, after the aggregation.
+    (NaN as missing, 0 if none). Rows are grouped on an integer period key and the text label
+    is made once per group, after the aggregation.
     """
-    rows = drop_null_keys(_order_facts(orders), keys)
-    group = list(keys)
-    if period is not None:
-        rows = rows.withColumn("_start", period_start("created_ts", period))
-        group.append("_start")
-    agg = rows.groupBy(*group).agg(*order_measures())
-    label = [period_label("_start", period).alias(period_col)] if period is not None else []
-    return agg.select(
-        *keys, *label,
-        "orders_count",
-        "completed_count",
-        round_half_even(F.coalesce("avg_lead_days", F.lit(0.0)), 2).alias("avg_lead_days"),
-        F.coalesce("cost_total", F.lit(0.0)).alias("cost_total"),
-    )
+    agg = _order_agg(orders, period, keys)
+    return agg.select(*keys, *_label(period, period_col), *_order_columns())
 
 
 def production_kpis(production: DataFrame, period: str = "month", period_col: str = "year_month",
@@ -132,19 +157,9 @@ def production_kpis(production: DataFrame, period: str = "month", period_col: st
     2 places, ties to even); defects_total the defect sum (0 if none); production_count the
     number of non-null lot ids (reused numbers and repeats count).
     """
-    rows = drop_null_keys(production, keys).withColumn("start_ts", as_timestamp(production, "start_date", strict=True))
-    group = list(keys)
-    if period is not None:
-        rows = rows.withColumn("_start", period_start("start_ts", period))
-        group.append("_start")
-    agg = rows.groupBy(*group).agg(
-        F.avg("percent_complete").alias("avg_percent_complete"),
-        F.sum("defects").alias("defects_total"),
-        F.count("prod_id").alias("production_count"),
-    )
-    label = [period_label("_start", period).alias(period_col)] if period is not None else []
+    agg = _production_agg(production, period, keys)
     return agg.select(
-        *keys, *label,
+        *keys, *_label(period, period_col),
         round_half_even("avg_percent_complete", 2).alias("avg_percent_complete"),
         F.coalesce("defects_total", F.lit(0)).cast("long").alias("defects_total"),
         "production_count",
@@ -158,6 +173,23 @@ def align_kpis(order_side: DataFrame, production_side: DataFrame, keys=("site",
     return aligned.select(*keys, *fill.keys())
 
 
+def aligned_kpis(orders: DataFrame, production: DataFrame, period: str = "month", period_col: str = "year_month",
+                 keys=("site",)) -> DataFrame:
+    """Order and production KPIs of the raw rows aligned per keys and period.
+
+    The two aggregates are joined on the integer period key they are partitioned by, so the
+    full outer join needs no further shuffle; labels and rounding follow on the joined rows.
+    """
+    group = list(keys) + (["_pkey"] if period is not None else [])
+    joined = _order_agg(orders, period, keys).join(_production_agg(production, period, keys), group, "full")
+    return joined.select(
+        *keys, *_label(period, period_col), *_order_columns(),
+        round_half_even(F.coalesce("avg_percent_complete", F.lit(0.0)), 2).alias("avg_percent_complete"),
+        F.coalesce("defects_total", F.lit(0)).cast("long").alias("defects_total"),
+        F.coalesce("production_count", F.lit(0)).alias("production_count"),
+    )
+
+
 def finish_kpis(aligned: DataFrame, at=None, with_date: bool = True, with_stamp: bool = True) -> DataFrame:
     """Add the completion rate (3 places, 0 without orders), month start and run stamp."""
     cols = [
@@ -173,8 +205,7 @@ def finish_kpis(aligned: DataFrame, at=None, with_date: bool = True, with_stamp:
 def kpi_monthly(orders: DataFrame, production: DataFrame, at=None, with_date: bool = True,
                 with_stamp: bool = True) -> DataFrame:
     """Monthly KPIs per site from orders and production lots (the first twelve columns)."""
-    aligned = align_kpis(order_kpis(orders), production_kpis(production))
-    return finish_kpis(aligned, at=at, with_date=with_date, with_stamp=with_stamp)
+    return finish_kpis(aligned_kpis(orders, production), at=at, with_date=with_date, with_stamp=with_stamp)
 
 
 def staff_headcount(staff: DataFrame) -> DataFrame:
