@@ -19,7 +19,6 @@ from kpiloom.functions.numeric import money
 from kpiloom.operators import history, kpi
 from kpiloom.plans.report_jobs import WAREHOUSE_TABLE, fresh_output_dir
 from kpiloom.schemas import KPI_COLUMNS
-from kpiloom.session import checkpoint_frame
 from kpiloom.sinks.writers import local_path, sink_table
 from kpiloom.sources.tables import scan_table
 from kpiloom.streaming.jobs import finish_running_kpis
@@ -105,7 +104,7 @@ def incremental_kpis(spark: SparkSession, orders: DataFrame, production: DataFra
         path = os.path.join(root, "sums", f"batch={n}")
         state.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
-        sink_table(checkpoint_frame(kpis_from_sums(state, staff, suppliers)), table)
+        sink_table(kpis_from_sums(state, staff, suppliers), table)
         _commit(root, n)
         if stop_after is not None and n >= stop_after:
             break

@@ -32,7 +32,10 @@ def test_order_versions_match_a_plain_loop(spark, odd):
     rows = rows[rows.order_id.notna()].drop_duplicates()
     cols = ["site", "created_at", "completed_at", "cost"]
     expected = []
-    for oid, g in rows.groupby("order_id"):
+    sizes = rows.groupby("order_id").order_id.transform("size")
+    for r in rows[sizes == 1].itertuples(index=False):
+        expected.append((int(r.order_id), 1, r.extracted_at, None, True))
+    for oid, g in rows[sizes > 1].groupby("order_id"):
         g = g.sort_values(["extracted_at"] + cols, na_position="first")
         if g.extracted_at.duplicated().any():
             continue  # ties at one extraction time have no fixed order
