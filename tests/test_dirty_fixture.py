@@ -166,3 +166,15 @@ def test_totals_reconcile_with_rows_that_have_a_site(spark):
     out = kpi.kpi_monthly(_orders(spark), _lots(spark)).agg(
         F.sum("orders_count"), F.sum("completed_count"), F.sum("defects_total"), F.sum("production_count")).first()
     assert tuple(out) == (7, 6, 3, 4)
+
+
+def test_building_the_kpi_plan_runs_no_job(spark, sf001):
+    from kpiloom.plans import kpi_jobs
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("kpi-build-check", "building only")
+    try:
+        kpi_jobs.kpi_enriched_job(spark, sf001)
+        assert list(tracker.getJobIdsForGroup("kpi-build-check")) == []
+    finally:
+        spark.sparkContext.setJobGroup(None, None)
