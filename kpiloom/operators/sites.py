@@ -64,23 +64,32 @@ def site_name_variants(tables: dict, canonical: DataFrame) -> DataFrame:
     return out
 
 
-def normalize_sites(df: DataFrame, canonical: DataFrame) -> DataFrame:
+def normalize_sites(df: DataFrame, canonical: DataFrame = None, mapping: DataFrame = None) -> DataFrame:
     """Replace ``site`` by its canonical spelling; rows without a match are dropped.
 
-    The mapping has one row per distinct raw spelling; adaptive execution broadcasts it when
-    its measured size is small and falls back to a shuffle join otherwise.
+    ``mapping`` (``raw_site, canonical_site``) is built from ``canonical`` when not given. It
+    has one row per distinct raw spelling; adaptive execution broadcasts it when its measured
+    size is small and falls back to a shuffle join otherwise.
     """
-    mapping = canonical_site_map(df, canonical).where(F.col("canonical_site").isNotNull())
+    if mapping is None:
+        mapping = canonical_site_map(df, canonical)
+    mapping = mapping.where(F.col("canonical_site").isNotNull())
     joined = df.join(mapping, df["site"] == mapping["raw_site"], "inner")
     return joined.select(*[F.col("canonical_site").alias("site") if c == "site" else df[c] for c in df.columns])
 
 
 def kpi_enriched_normalized_sites(orders, production, staff, suppliers, canonical, at=None) -> DataFrame:
-    """The enriched KPI table after mapping every site spelling onto its canonical name."""
+    """The enriched KPI table after mapping every site spelling onto its canonical name.
+
+    One spelling map is built from the distinct site values of all three tables, so the
+    match-key function runs once per spelling; the same map then serves the three joins.
+    """
+    spellings = orders.select("site").unionByName(production.select("site")).unionByName(staff.select("site"))
+    mapping = canonical_site_map(spellings, canonical)
     return kpi.kpi_enriched(
-        normalize_sites(orders, canonical),
-        normalize_sites(production, canonical),
-        normalize_sites(staff, canonical),
+        normalize_sites(orders, mapping=mapping),
+        normalize_sites(production, mapping=mapping),
+        normalize_sites(staff, mapping=mapping),
         suppliers,
         at=at,
     )

@@ -19,6 +19,7 @@ from kpiloom.functions.numeric import money
 from kpiloom.operators import history, kpi
 from kpiloom.plans.report_jobs import WAREHOUSE_TABLE, fresh_output_dir
 from kpiloom.schemas import KPI_COLUMNS
+from kpiloom.session import checkpoint_frame
 from kpiloom.sinks.writers import local_path, sink_table
 from kpiloom.sources.tables import scan_table
 from kpiloom.streaming.jobs import finish_running_kpis
@@ -136,7 +137,8 @@ def kpi_incremental_merge_job(spark: SparkSession, base_dir: str, root: str = No
     production = scan_table(spark, "production_lots", base_dir)
     staff = scan_table(spark, "staff_roster", base_dir)
     suppliers = scan_table(spark, "supplier_register", base_dir)
-    return incremental_kpis(spark, orders, production, staff, suppliers, root, month_bounds(spark, orders, production))
+    final = incremental_kpis(spark, orders, production, staff, suppliers, root, month_bounds(spark, orders, production))
+    return checkpoint_frame(final)
 
 
 def merge_batches_in_order(rows: DataFrame, batch_col: str, key: str = "order_id",

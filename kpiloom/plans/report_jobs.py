@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kpiloom.functions.dates import month_start
 from kpiloom.operators import kpi, quality, reports
 from kpiloom.schemas import KPI_ENRICHED, STAFF_ROSTER, SUPPLIER_REGISTER
-from kpiloom.session import checkpoint_dir
+from kpiloom.session import checkpoint_dir, checkpoint_frame
 from kpiloom.sinks import targets as pub
 from kpiloom.sinks import writers
 from kpiloom.sources.files import scan_optional
@@ -130,17 +130,22 @@ def _parquet_reader(spark, base_dir, name, schema):
     return lambda: spark.read.schema(schema).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """A copy of a table's current rows that later replacements of the table do not affect."""
+    return checkpoint_frame(df)
+
+
 def kpi_report_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole reporting job; returns the final warehouse table."""
+    """The whole reporting job; returns (a snapshot of) the final warehouse table."""
     run = run_report(spark, base_dir, fresh_output_dir(spark, "kpi-report"),
                      staff_reader=_parquet_reader(spark, base_dir, "staff_roster", STAFF_ROSTER),
                      supplier_reader=_parquet_reader(spark, base_dir, "supplier_register", SUPPLIER_REGISTER))
-    return run.kpis
+    return snapshot(run.kpis)
 
 
 def kpi_report_run_basic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first version of the reporting job; returns the final warehouse table."""
-    return run_report_basic(spark, base_dir, fresh_output_dir(spark, "kpi-report-basic")).kpis
+    return snapshot(run_report_basic(spark, base_dir, fresh_output_dir(spark, "kpi-report-basic")).kpis)
 
 
 def _enriched(spark, base_dir, at=None):
@@ -154,7 +159,7 @@ def write_kpi_warehouse_job(spark: SparkSession, base_dir: str, table: str = WAR
     result = _enriched(spark, base_dir)
     for _ in range(2):
         writers.sink_table(result, table)
-    return spark.table(table)
+    return snapshot(spark.table(table))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=KPI_ENRICHED) -> DataFrame:
