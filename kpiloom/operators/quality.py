@@ -241,3 +241,31 @@ def extract_summary(tables: dict) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def dq_report_by_site(orders: DataFrame, production: DataFrame) -> DataFrame:
+    """The five rules counted per site (null site as its own group), to locate dirty extracts.
+
+    Rule 3 counts, within each site, rows minus distinct order ids (null counting as one
+    value). Orders are partially aggregated per (site, order_id) first, so the only shuffle
+    of the order side carries one small row per distinct id and site.
+    """
+    per_id = orders.groupBy("site", "order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("created_at").isNull()).alias("n_null_created"),
+        F.count_if(negative_cost()).alias("n_negative"),
+    )
+    o = per_id.groupBy("site").agg(
+        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("r1"),
+        F.sum("n_null_created").cast("long").alias("r2"),
+        F.sum(F.col("n") - 1).cast("long").alias("r3"),
+        F.sum("n_negative").cast("long").alias("r4"),
+    )
+    p = production.groupBy("site").agg(F.count_if(percent_out_of_range()).cast("long").alias("r5"))
+    rows = []
+    for n in ORDER_RULES:
+        rows.append(o.select("site", F.lit(n).cast("long").alias("rule_no"), F.lit("site_orders").alias("table_name"),
+                             F.lit(RULE_MESSAGES[n]).alias("message"), F.col(f"r{n}").alias("violations")))
+    rows.append(p.select("site", F.lit(5).cast("long").alias("rule_no"), F.lit("production_lots").alias("table_name"),
+                         F.lit(RULE_MESSAGES[5]).alias("message"), F.col("r5").alias("violations")))
+    return reduce(DataFrame.unionByName, rows).where(F.col("violations") > 0)

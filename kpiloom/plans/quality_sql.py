@@ -94,3 +94,20 @@ SELECT 'site_orders' AS table_name, count(*) AS row_count,
        count(*) FILTER (WHERE order_id IS NULL) AS null_first_column FROM site_orders
 UNION ALL SELECT 'production_lots', count(*), count(*) FILTER (WHERE prod_id IS NULL) FROM production_lots
 UNION ALL SELECT 'site_teams', count(*), count(*) FILTER (WHERE emp_id IS NULL) FROM site_teams"""
+
+DQ_REPORT_BY_SITE_SQL = """
+WITH o AS (
+  SELECT site, count(*) FILTER (WHERE order_id IS NULL) AS r1, count(*) FILTER (WHERE created_at IS NULL) AS r2,
+         count(*) - count(DISTINCT coalesce(CAST(order_id AS VARCHAR), '<null>')) AS r3,
+         count(*) FILTER (WHERE cost < 0 AND NOT isnan(cost)) AS r4
+  FROM site_orders GROUP BY site),
+p AS (SELECT site, count(*) FILTER (WHERE percent_complete < 0 OR percent_complete > 100) AS r5
+      FROM production_lots GROUP BY site),
+r AS (
+  SELECT site, 1 AS rule_no, 'site_orders' AS table_name, 'Nulls in orders.order_id' AS message, r1 AS v FROM o
+  UNION ALL SELECT site, 2, 'site_orders', 'Nulls in orders.created_at', r2 FROM o
+  UNION ALL SELECT site, 3, 'site_orders', 'Duplicated order_id in orders', r3 FROM o
+  UNION ALL SELECT site, 4, 'site_orders', 'Negative cost values found', r4 FROM o
+  UNION ALL SELECT site, 5, 'production_lots', 'percent_complete out of range 0-100', r5 FROM p)
+SELECT site, CAST(rule_no AS BIGINT) AS rule_no, table_name, message, CAST(v AS BIGINT) AS violations
+FROM r WHERE v > 0"""
