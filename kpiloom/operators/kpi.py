@@ -9,7 +9,6 @@ share of the rows costs nothing extra: partial aggregation collapses it before t
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kpiloom.functions.dates import (
     as_timestamp,

@@ -13,7 +13,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import month_start
 from kpiloom.operators import kpi, quality, reports

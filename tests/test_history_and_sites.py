@@ -5,7 +5,6 @@ import os
 import unicodedata
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_key
