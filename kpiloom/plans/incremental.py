@@ -57,13 +57,21 @@ def add_sums(state: DataFrame, batch: DataFrame, stamp) -> DataFrame:
 
 
 def kpis_from_sums(sums: DataFrame, staff: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The enriched KPI table from the running sums; headcount and supplier total refreshed."""
+    """The enriched KPI table from the running sums; headcount and supplier total refreshed.
+
+    ``staff`` and ``suppliers`` may be the raw sources or, inside a batch loop, their kept
+    aggregates (``site, employee_count`` and a one-row ``supplier_count``).
+    """
     fixed = sums.withColumns({
         "orders_count": F.coalesce("orders_count", F.lit(0)).cast("long"),
         "completed_count": F.coalesce("completed_count", F.lit(0)).cast("long"),
         "production_count": F.coalesce("production_count", F.lit(0)).cast("long"),
     })
     table = finish_running_kpis(fixed).join(fixed.select(*KEYS, "generated_at"), KEYS)
+    if staff is not None and "employee_count" in staff.columns:
+        table = kpi.enrich_lookup(table, staff, "site", {"employee_count": 0})
+        table = kpi.attach_scalar(table, suppliers, "supplier_count")
+        return table.select(*KPI_COLUMNS)
     return kpi.enrich_kpis(table, staff, suppliers).select(*KPI_COLUMNS)
 
 
@@ -95,6 +103,9 @@ def incremental_kpis(spark: SparkSession, orders: DataFrame, production: DataFra
     """
     last = _committed(root)
     state = spark.read.parquet(os.path.join(root, "sums", f"batch={last}")) if last >= 0 else None
+    # the side inputs are given whole: aggregate them once and keep the small results
+    heads = kpi.staff_headcount(staff).persist()
+    total = kpi.supplier_total(suppliers).persist()
     for n, (start, end) in enumerate(batch_bounds):
         if n <= last:
             continue
@@ -105,10 +116,12 @@ def incremental_kpis(spark: SparkSession, orders: DataFrame, production: DataFra
         path = os.path.join(root, "sums", f"batch={n}")
         state.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
-        sink_table(kpis_from_sums(state, staff, suppliers), table)
+        sink_table(kpis_from_sums(state, heads, total), table)
         _commit(root, n)
         if stop_after is not None and n >= stop_after:
             break
+    heads.unpersist()
+    total.unpersist()
     return spark.table(table)
 
 
