@@ -178,3 +178,20 @@ def test_building_the_kpi_plan_runs_no_job(spark, sf001):
         assert list(tracker.getJobIdsForGroup("kpi-build-check")) == []
     finally:
         spark.sparkContext.setJobGroup(None, None)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    def table():
+        out = kpi.kpi_enriched(_orders(spark), _lots(spark), spark.createDataFrame(STAFF, STAFF_ROSTER),
+                               _suppliers(spark), at="2024-06-30 12:00:00")
+        return sorted(out.collect())
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        with_ansi = table()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        without = table()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert with_ansi == without
