@@ -93,6 +93,9 @@ def run_report(spark: SparkSession, base_dir: str, out_dir: str, staff_reader=No
     orders_series = reports.order_count_series(published)
     writers.sink_parquet(comp, os.path.join(out_dir, "completion_rate_series"))
     writers.sink_parquet(orders_series, os.path.join(out_dir, "order_count_series"))
+    for side in (staff, suppliers):
+        if side is not None:
+            side.unpersist()
     return ReportRun(published, spark.read.parquet(dq_path), status, comp, orders_series, reasons=reasons)
 
 
