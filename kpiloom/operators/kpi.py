@@ -23,6 +23,7 @@ from kpiloom.functions.numeric import from_money, money, nan_to_null, round_half
 from kpiloom.operators.relational import (
     align_facts,
     attach_scalar,
+    default_column,
     drop_null_keys,
     enrich_lookup,
     group_size,
@@ -226,11 +227,11 @@ def enrich_kpis(kpis: DataFrame, staff: DataFrame = None, suppliers: DataFrame =
     if staff is not None and "site" in staff.columns:
         kpis = enrich_lookup(kpis, staff_headcount(staff), "site", {"employee_count": 0})
     else:
-        kpis = kpis.withColumn("employee_count", F.lit(0).cast("long"))
+        kpis = default_column(kpis, "employee_count", 0)
     if suppliers is not None:
         kpis = attach_scalar(kpis, supplier_total(suppliers), "supplier_count")
     else:
-        kpis = kpis.withColumn("supplier_count", F.lit(0).cast("long"))
+        kpis = default_column(kpis, "supplier_count", 0)
     return kpis
 
 
