@@ -195,3 +195,16 @@ def test_results_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert with_ansi == without
+
+
+def test_absent_side_inputs_are_logged(spark, sf001, caplog):
+    import logging
+
+    from kpiloom.plans import report_jobs
+
+    with caplog.at_level(logging.WARNING, logger="kpiloom.plans.report_jobs"):
+        out = report_jobs.kpi_without_side_inputs_job(spark, sf001)
+    messages = " ".join(r.getMessage() for r in caplog.records)
+    assert "staff is empty" in messages and "suppliers is empty" in messages
+    assert out.where("employee_count <> 0 OR supplier_count <> 0").count() == 0
+    assert len(out.columns) == 14
