@@ -79,33 +79,22 @@ def derive_production_rows(production: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def _order_facts(orders: DataFrame) -> DataFrame:
-    created = as_timestamp(orders, "created_at", strict=True)
-    completed = as_timestamp(orders, "completed_at", strict=False)
-    rows = orders.withColumns({"created_ts": created, "completed_ts": completed})
-    return rows.select("order_id", "site", "created_ts", "completed_ts",
-                       whole_days("created_ts", "completed_ts").alias("lead_days"), "cost")
-
-
-def order_measures(in_cents: bool = False):
-    """Partial-aggregatable order measures; cost stays an exact cent count when ``in_cents``."""
-    cost = F.sum(money("cost"))
-    return [
-        F.count("order_id").alias("orders_count"),
-        F.count("completed_ts").alias("completed_count"),
-        F.avg("lead_days").alias("avg_lead_days"),
-        (cost if in_cents else from_money(cost)).alias("cost_total"),
-    ]
-
-
 def _order_agg(orders: DataFrame, period, keys) -> DataFrame:
     """Order measures per keys and period key (``_pkey``), before rounding and labelling."""
-    rows = drop_null_keys(_order_facts(orders), keys)
-    group = list(keys)
+    rows = drop_null_keys(orders, keys).withColumns({
+        "created_ts": as_timestamp(orders, "created_at", strict=True),
+        "completed_ts": as_timestamp(orders, "completed_at", strict=False),
+    })
+    group = [F.col(k) for k in keys]
     if period is not None:
-        rows = rows.withColumn("_pkey", period_key("created_ts", period))
-        group.append("_pkey")
-    return rows.groupBy(*group).agg(*order_measures())
+        group.append(period_key("created_ts", period).alias("_pkey"))
+    cost = F.sum(money("cost"))
+    return rows.groupBy(*group).agg(
+        F.count("order_id").alias("orders_count"),
+        F.count("completed_ts").alias("completed_count"),
+        F.avg(whole_days("created_ts", "completed_ts")).alias("avg_lead_days"),
+        from_money(cost).alias("cost_total"),
+    )
 
 
 def _production_agg(production: DataFrame, period, keys) -> DataFrame:
