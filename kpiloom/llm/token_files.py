@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from kpiloom.session import checkpoint_dir, ship_library
 
 #: Encoded words that a task remembers before it starts anew; this only saves time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_200_000
 #: Marks after a word; an apostrophe can belong to it.
 _MARKS = re.compile(r"[!-&(-/:-@\[-`{-~]+$")
+_MARKED = re.compile(r"[^\w\s][.,] ")
 FILE_SCHEMA = "doc_id long, part int, place long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -37,7 +39,7 @@ ORC_OPTIONS = {
 
 
 class WordEncoder:
-    """From a text to its ids, as little-endian 32-bit integers.
+    """From texts to their ids, as 32-bit integers.
 
     Equal to encoding the whole text with the tokenizers library, for tokenizers that fold case,
     drop white space and cut words where letters end: such words are encoded once and
@@ -51,30 +53,41 @@ class WordEncoder:
         self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, parts: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
+    def _learn(self, new: set[str]) -> None:
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-        new = {part for part in parts if part not in self.known}
         cut = {}
         for part in new:
             tail = _MARKS.search(part)
             if tail and part[: tail.start()].isalpha():
                 cut[part] = part[: tail.start()], tail[0]
-        new = [x for x in {y for part in new for y in cut.get(part, (part,))} if x not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
+        plain = new.difference(cut).union(*cut.values()).difference(self.known)
+        words = list(plain)
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update(zip(words, (array("I", x.ids).tobytes() for x in found), strict=True))
         self.known.update((part, self.known[head] + self.known[tail]) for part, (head, tail) in cut.items())
 
-    def __call__(self, text: str) -> bytes:
+    def _parts(self, text: str) -> list[str] | None:
+        """Words of a text, or none if it has to be encoded whole."""
         folded = text.encode().lower().decode()  # A-Z only, like no other letter
         if any(s in folded for s in self.specials):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        parts = folded.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, parts))
-        except KeyError:
-            self._learn(parts)
-            return b"".join(map(self.known.__getitem__, parts))
+            return None
+        folded = folded.replace("\n", " ") + " "
+        if not _MARKED.search(folded):  # a mark after a word or digit is a token of its own
+            folded = folded.replace(". ", " . ").replace(", ", " , ")
+        return folded.split(" ")
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        parts = [self._parts(text) for text in texts]
+        new = set().union(*(p for p in parts if p is not None))
+        missing = new.difference(self.known)
+        if missing:
+            self._learn(missing if len(self.known) + len(missing) <= REMEMBERED_WORDS else new)
+        word = self.known.__getitem__
+        return [
+            b"".join(map(word, p)) if p is not None else array("I", self.tokenizer.encode(t, add_special_tokens=False).ids).tobytes()
+            for t, p in zip(texts, parts, strict=True)
+        ]
 
 
 @functools.lru_cache(maxsize=1)
@@ -94,7 +107,7 @@ def _encoded(tokenizer_json: str, end_id: int):
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)
-                found = [encode(text or "") + end for text in rows.column("text").to_pylist()]
+                found = [ids + end for ids in encode([text or "" for text in rows.column("text").to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in found], np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(
