@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.components import connected_components
-from kpiloom.session import checkpoint_frame, ship_library
+from kpiloom.llm.rows import stored
+from kpiloom.session import ship_library
 
 COSINE = 0.9
 BLOCK_ROWS = 8192
@@ -154,12 +155,12 @@ def embedding_components(embeddings: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
     ).withColumn("vector", F.expr(f"if({usable}, vector, null)"))
     valid = rows.where("vector is not null")
-    nodes = checkpoint_frame(valid.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    nodes = stored(valid.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     dimensions = [d for (d,) in nodes.select(F.size("vector")).distinct().collect()]
     found = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), (F.col("copies") - 1).alias("links"))
     for dimension in dimensions:
         found = found.unionByName(_range_join(nodes.where(F.size("vector") == dimension), dimension))
-    found = checkpoint_frame(found)
+    found = stored(found)
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select("a", "b"))
     known = nodes.select("vector", "node").join(links, "node").join(components, "node", "left")

@@ -1,18 +1,31 @@
-"""Joins of whole documents with small facts about them."""
+"""Intermediate tables, and joins of whole documents with small facts about them."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.session import checkpoint_frame
+from kpiloom.session import checkpoint_dir
 
 #: Facts are broadcast up to this many rows, and joined by a shuffle of the documents beyond it.
 BROADCAST_ROWS = 1_000_000
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared checkpoint folder and read it from there.
+
+    Lost executors then cost no earlier step, each row is computed once, and later joins know
+    the size of the table.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sized(facts: DataFrame) -> DataFrame:
-    facts = checkpoint_frame(facts)
+    facts = stored(facts)
     return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.session import checkpoint_frame
+from kpiloom.llm.rows import stored
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
@@ -143,7 +143,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     are ignored.
     """
     kinds = [("assign", ASSIGNED, 2, 8), ("access", ACCESS_KEY, 0, 16), ("hex", HEXADECIMAL, 0, 32)]
-    found = checkpoint_frame(
+    found = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumns({rule[0]: _spans(*rule) for rule in kinds} | {"runs": _spans("random", RUN, 0, 20)})
         .withColumn("base", F.concat("assign", "access", "hex"))
@@ -156,7 +156,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
             F.expr("transform(runs, r -> struct(r.start, r.end, substring(text, cast(r.start + 1 as int), cast(r.end - r.start as int)) as value))").alias("runs"),
         )
     )
-    tested = checkpoint_frame(_battery(found.select("row", F.inline("runs"))))
+    tested = stored(_battery(found.select("row", F.inline("runs"))))
     more = (
         tested.where("random")
         .join(F.broadcast(_bounds(tested)), "length_class")

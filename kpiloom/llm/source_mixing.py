@@ -15,8 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm.rows import with_columns_by_id
-from kpiloom.session import checkpoint_frame
+from kpiloom.llm.rows import stored, with_columns_by_id
 
 BLOCK_CHARS = 100_000
 #: Slots of a period per source, at least; weights are rounded to whole slots.
@@ -79,12 +78,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
         source.alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
     )
-    rows = checkpoint_frame(rows.withColumn("mark", F.xxhash64("doc_id")))
+    rows = stored(rows.withColumn("mark", F.xxhash64("doc_id")))
     groups = max(1, rows.count() // GROUP_ROWS)
     rows = rows.withColumn("group", F.pmod("mark", F.lit(groups)))
     sums = rows.groupBy("source", "group").agg(F.sum("n_chars").alias("chars"))
     earlier = "over (partition by source {} order by {} rows between unbounded preceding and 1 preceding)"
-    sums = checkpoint_frame(
+    sums = stored(
         sums.select("source", "group", "chars", F.expr(f"coalesce(sum(chars) {earlier.format('', 'group')}, 0L)").alias("begin"))
     )
     lengths = {s: n for s, n in sums.groupBy("source").agg(F.sum("chars")).collect()}  # one row a source
