@@ -24,16 +24,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _sized(facts: DataFrame) -> DataFrame:
+def sized(facts: DataFrame) -> DataFrame:
+    """Store ``facts`` and mark them for a broadcast join if they are few enough."""
     facts = stored(facts)
     return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS else facts
 
 
 def with_columns_by_id(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, which has each ``doc_id`` once; documents without facts get nulls."""
-    return docs.join(_sized(facts), "doc_id", "left")
+    return docs.join(sized(facts), "doc_id", "left")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the rows whose ``doc_id`` is in ``ids``; rows without an id stay."""
-    return docs.join(_sized(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sized(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)

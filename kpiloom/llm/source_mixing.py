@@ -23,7 +23,7 @@ SLOTS_PER_SOURCE = 100
 #: Without given weights, a source weighs its length to this power, which lifts small sources.
 TEMPERATURE = 0.7
 #: Documents per group in which lengths are summed up in order.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 1_000
 
 
 def whole_shares(weights: dict[str, float]) -> dict[str, int]:
