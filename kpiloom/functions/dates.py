@@ -68,15 +68,15 @@ def parse_time_lenient(col) -> Column:
 
 
 def parse_time_strict(col, what: str = "date") -> Column:
-    """Parse ISO text to ``timestamp_ntz``; null or blank text gives null, other text fails.
+    """Parse ISO text to ``timestamp_ntz``; null or empty text gives null, other text fails.
 
     Used for creation and start dates: a malformed value there is a broken extract, so the
     job stops with a message naming the value instead of silently moving rows. The parse runs
-    once per row; the check for blank text only runs when the parse gave nothing.
+    once per row; the check for empty text only runs when the parse gave nothing.
     """
     c = _col(col)
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast(T.TimestampNTZType())
-    return F.coalesce(parse_time_lenient(col), F.when(c.isNotNull() & (F.trim(c) != ""), failure))
+    return F.coalesce(parse_time_lenient(col), F.when(c.isNotNull() & (c != ""), failure))
 
 
 def as_timestamp(df, name: str, strict: bool) -> Column:

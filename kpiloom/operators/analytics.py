@@ -129,14 +129,17 @@ def kpi_rollup(orders: DataFrame, production: DataFrame) -> DataFrame:
         "year", F.when(F.col("year_month") == NAT_LABEL, F.lit(NAT_LABEL)).otherwise(F.substring("year_month", 1, 4)))
     pa = p.groupBy("site", "year").agg(F.sum("defects").alias("defects"), F.count("prod_id").alias("production_count"))
     base = oa.join(pa, ["site", "year"], "full")
-    rolled = base.rollup("site", "year").agg(
+    measures = [
         F.coalesce(F.sum("orders_count"), F.lit(0)).cast("long").alias("orders_count"),
         F.coalesce(F.sum("completed_count"), F.lit(0)).cast("long").alias("completed_count"),
         from_money(F.coalesce(F.sum("cost"), F.lit(0))).alias("cost_total"),
         F.coalesce(F.sum("defects"), F.lit(0)).cast("long").alias("defects_total"),
         F.coalesce(F.sum("production_count"), F.lit(0)).cast("long").alias("production_count"),
-        F.grouping_id().alias("_gid"),
-    )
+    ]
+    rolled = base.rollup("site", "year").agg(*measures, F.grouping_id().cast("long").alias("_gid")).where("_gid < 3")
+    # the grand total is there for empty tables, too
+    total = base.agg(*measures).withColumns({c: F.lit(None).cast("string") for c in ("site", "year")})
+    rolled = rolled.unionByName(total.withColumn("_gid", F.lit(3).cast("long")))
     level = F.when(F.col("_gid") == 0, "site_year").when(F.col("_gid") == 1, "site").otherwise("all")
     return rolled.select(
         level.alias("grouping_level"), "site", "year", "orders_count", "completed_count", "cost_total",

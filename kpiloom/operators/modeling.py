@@ -43,18 +43,18 @@ def site_kpi_clusters(kpis: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     return out.select("site", F.col("cluster").cast("long").alias("cluster"), "months", *PROFILE_FEATURES)
 
 
-def order_volume_forecast(kpis: DataFrame, window_months: int = 12) -> DataFrame:
-    """Next month's order count per site from a least-squares trend over its last months.
+def order_volume_forecast(kpis: DataFrame, window_months: int = None) -> DataFrame:
+    """Next month's order count per site from a least-squares trend over its months.
 
-    Per site, the trend is fitted to the ``window_months`` most recent calendar months up to
-    its last active month (months without a row count as 0 orders, months before the first
+    Per site, the trend is fitted to all calendar months from its first to its last active month,
+    or to the ``window_months`` most recent of them if given (months without a row count as 0 orders, months before the first
     active month are not used). With one usable month the forecast is that month's count.
     """
     dated = kpis.where(F.col("year_month_date").isNotNull()).select(
         "site", (F.year("year_month_date") * 12 + F.month("year_month_date") - 1).alias("m"), "orders_count")
     bounds = dated.groupBy("site").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
-    span = bounds.select("site", "last_m", F.explode(F.sequence(
-        F.greatest(F.col("first_m"), F.col("last_m") - (window_months - 1)), F.col("last_m"))).alias("m"))
+    first = F.col("first_m") if window_months is None else F.greatest("first_m", F.col("last_m") - (window_months - 1))
+    span = bounds.select("site", "last_m", F.explode(F.sequence(first, F.col("last_m"))).alias("m"))
     series = span.join(dated, ["site", "m"], "left").fillna(0, subset=["orders_count"])
     x = (F.col("m") - F.col("last_m")).cast("double")
     y = F.col("orders_count").cast("double")

@@ -212,7 +212,7 @@ def order_count_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_count_pivot_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chart data: one row per month, one order-count column per site."""
+    """Chart data: one row per month with the order count of every site."""
     return reports.order_count_pivot(_enriched(spark, base_dir))
 
 

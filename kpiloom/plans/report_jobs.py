@@ -65,17 +65,22 @@ def read_side_inputs(spark: SparkSession, staff_reader=None, supplier_reader=Non
 
 
 def run_report(spark: SparkSession, base_dir: str, out_dir: str, staff_reader=None, supplier_reader=None,
-               at=None, table: str = WAREHOUSE_TABLE, targets=None, partition_by: str = None) -> ReportRun:
+               at=None, table: str = WAREHOUSE_TABLE, targets=None, partition_by: str = None, sources: dict = None) -> ReportRun:
     """Run the whole monthly reporting job over the tables in ``base_dir``.
 
+    ``sources`` may give any of the source tables as a DataFrame instead, for instance from a
+    database; without ``base_dir`` the others are read from the session catalog.
+
     Outputs go to warehouse table ``table`` and under ``out_dir`` (CSV, workbooks, Parquet,
     quality report and chart series). The quality report is computed and stored before the
     transform; violations are reported, never fatal. All targets get the same rows and stamp.
     """
     at = at or _dt.datetime.now()
-    orders = scan_table(spark, "site_orders", base_dir)
-    production = scan_table(spark, "production_lots", base_dir)
-    scan_table(spark, "site_teams", base_dir)  # extracted with the sources; no KPI uses it
+    sources = sources or {}
+    orders, production = (sources[name] if name in sources else scan_table(spark, name, base_dir)
+                          for name in ("site_orders", "production_lots"))
+    if "site_teams" not in sources:
+        scan_table(spark, "site_teams", base_dir)  # extracted with the sources; no KPI uses it
     staff, suppliers, reasons = read_side_inputs(spark, staff_reader, supplier_reader)
 
     dq = quality.dq_report(orders, production)
@@ -88,7 +93,7 @@ def run_report(spark: SparkSession, base_dir: str, out_dir: str, staff_reader=No
     targets = targets if targets is not None else pub.standard_targets(out_dir, table, partition_by=partition_by)
     status = pub.publish(spark, kpis, targets)
 
-    published = spark.table(table)
+    published = targets[0].result  # the warehouse's rows
     comp = reports.completion_rate_series(published)
     orders_series = reports.order_count_series(published)
     writers.sink_parquet(comp, os.path.join(out_dir, "completion_rate_series"))
@@ -116,7 +121,7 @@ def run_report_basic(spark: SparkSession, base_dir: str, out_dir: str, at=None,
         pub.Target("csv", lambda df: writers.sink_csv(df, _os.path.join(out_dir, "kpi_export_csv"))),
     ]
     status = pub.publish(spark, kpis, targets)
-    published = spark.table(table)
+    published = targets[0].result
     preview = reports.kpi_preview(published)
     for row in preview.collect():
         log.info("preview %s", row)
@@ -160,8 +165,8 @@ def write_kpi_warehouse_job(spark: SparkSession, base_dir: str, table: str = WAR
     """Replace warehouse table ``kpis`` with the enriched KPI rows (twice) and read it back."""
     result = _enriched(spark, base_dir)
     for _ in range(2):
-        writers.sink_table(result, table)
-    return snapshot(spark.table(table))
+        written = writers.sink_table(result, table)
+    return written
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=KPI_ENRICHED) -> DataFrame:
@@ -198,9 +203,9 @@ def export_kpi_parquet_job(spark: SparkSession, base_dir: str, out_dir: str = No
 def export_kpi_workbooks_by_site_job(spark: SparkSession, base_dir: str, out_dir: str = None) -> DataFrame:
     """Write one workbook per site; return the manifest (site, path, row_count)."""
     folder = os.path.join(out_dir or fresh_output_dir(spark, "kpi-xlsx"), "kpi_workbooks")
-    manifest = writers.sink_workbooks(_enriched(spark, base_dir), folder)
-    rows = manifest.collect()
-    return spark.createDataFrame(rows, "site string, path string, row_count long")
+    manifest = f"{folder}_manifest"
+    writers.sink_parquet(writers.sink_workbooks(_enriched(spark, base_dir), folder), manifest)
+    return spark.read.parquet(manifest)
 
 
 def publish_kpis_job(spark: SparkSession, base_dir: str, out_dir: str = None) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.dates import month_end
+from kpiloom.functions.dates import month_end, parse_time_lenient
 from kpiloom.functions.numeric import from_money, money, round_half_even
 from kpiloom.operators import history, kpi, quality
 
@@ -99,7 +99,9 @@ def running_order_kpis_with_cutoff(orders: DataFrame, close_days: int = 120) ->
     month's closing time; later rows are counted as dropped. ``max_extracted`` tracks how far
     extraction time has advanced, which decides which months are closed.
     """
-    rows = kpi.derive_order_rows(orders).where(F.col("site").isNotNull())
+    # one malformed date must not stop the stream for good
+    readable = F.col("created_at").isNull() | (F.col("created_at") == "") | parse_time_lenient("created_at").isNotNull()
+    rows = kpi.derive_order_rows(orders.where(readable)).where(F.col("site").isNotNull())
     rows = rows.withColumn("close_at", month_end("year_month") + F.expr(f"INTERVAL {int(close_days)} DAYS"))
     accepted = F.col("created_ts").isNotNull() & (F.col("extracted_at") <= F.col("close_at"))
     late = F.col("created_ts").isNotNull() & (F.col("extracted_at") > F.col("close_at"))

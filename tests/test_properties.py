@@ -31,7 +31,7 @@ lot_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 20)), SITES, c
 
 
 def _parse(text):
-    if text is None or text.strip() == "":
+    if text is None or text == "":
         return None
     for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
         try:
