@@ -197,6 +197,53 @@ def kpi_monthly(orders: DataFrame, production: DataFrame, at=None, with_date: bo
     return finish_kpis(aligned_kpis(orders, production), at=at, with_date=with_date, with_stamp=with_stamp)
 
 
+# What the monthly KPIs are derived from; the sums of two sets of rows add up to those of both.
+SUM_COLUMNS = ["orders_count", "completed_count", "lead_sum", "lead_n", "cost_sum", "pct_sum", "pct_n",
+               "defects_total", "production_count"]
+
+
+def additive_sums(orders: DataFrame, production: DataFrame, **more_keys) -> DataFrame:
+    """Additive sums behind the monthly KPIs, per site, month and ``more_keys``.
+
+    These are named expressions over columns that both tables have.
+    """
+    keys = ["site", *more_keys]
+    orders, production = (drop_null_keys(df.withColumns(more_keys) if more_keys else df, keys) for df in (orders, production))
+    o = orders.withColumns({
+        "created_ts": as_timestamp(orders, "created_at", strict=True),
+        "completed_ts": as_timestamp(orders, "completed_at", strict=False),
+    }).withColumn("lead_days", whole_days("created_ts", "completed_ts"))
+    o = o.groupBy(*keys, period_key("created_ts", "month").alias("_pkey")).agg(
+        F.count("order_id").alias("orders_count"), F.count("completed_ts").alias("completed_count"),
+        F.sum("lead_days").alias("lead_sum"), F.count("lead_days").alias("lead_n"),
+        F.sum(money("cost")).alias("cost_sum"))
+    p = production.withColumn("start_ts", as_timestamp(production, "start_date", strict=True))
+    p = p.groupBy(*keys, period_key("start_ts", "month").alias("_pkey")).agg(
+        F.sum("percent_complete").alias("pct_sum"), F.count("percent_complete").alias("pct_n"),
+        F.sum("defects").alias("defects_total"), F.count("prod_id").alias("production_count"))
+    label = period_key_label("_pkey", "month").alias("year_month")
+    return o.join(p, [*keys, "_pkey"], "full").select(*keys, label, *SUM_COLUMNS)
+
+
+def finish_sums(sums: DataFrame) -> DataFrame:
+    """The monthly KPI table (first eleven columns) from the additive sums per site and month."""
+    def mean(total, n):
+        return round_half_even(safe_ratio(total, n), 2)
+
+    def whole(name):
+        return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+
+    return sums.select(
+        "site", "year_month", whole("orders_count"), whole("completed_count"),
+        mean("lead_sum", "lead_n").alias("avg_lead_days"),
+        F.coalesce(from_money("cost_sum"), F.lit(0.0)).alias("cost_total"),
+        mean("pct_sum", "pct_n").alias("avg_percent_complete"),
+        whole("defects_total"), whole("production_count"),
+        round_half_even(safe_ratio("completed_count", "orders_count"), 3).alias("completion_rate"),
+        month_start("year_month").alias("year_month_date"),
+    )
+
+
 def staff_headcount(staff: DataFrame) -> DataFrame:
     """Staff rows per exact site text; rows without a site are left out."""
     return group_size(drop_null_keys(staff.select("site"), ["site"]), ["site"], "employee_count")

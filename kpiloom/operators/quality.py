@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import parse_time_lenient
 from kpiloom.functions.numeric import exact_sum
+from kpiloom.operators.relational import attach_scalar, table_size
 
 # The five rules of the quality report: number, checked table and the report message text.
 RULE_MESSAGES = {
@@ -72,7 +73,7 @@ def production_rule_counts(production: DataFrame) -> DataFrame:
     return production.agg(F.count_if(percent_out_of_range()).cast("long").alias("r5"))
 
 
-def _rule_rows(counts: DataFrame, rules, table_name: str) -> DataFrame:
+def _rule_rows(counts: DataFrame, rules, table_name: str, *keys: str) -> DataFrame:
     entries = [
         F.struct(
             F.lit(n).cast("long").alias("rule_no"),
@@ -82,7 +83,7 @@ def _rule_rows(counts: DataFrame, rules, table_name: str) -> DataFrame:
         )
         for n in rules
     ]
-    return counts.select(F.inline(F.array(*entries)))
+    return counts.select(*keys, F.inline(F.array(*entries)))
 
 
 def dq_report(orders: DataFrame, production: DataFrame, orders_name: str = "site_orders",
@@ -117,8 +118,9 @@ def violating_rows(orders: DataFrame, production: DataFrame) -> DataFrame:
 
     Rules 1, 2 and 4 are row predicates, evaluated in one pass. Rule 3 names every row whose
     id value (null included) occurs two or more times: ids are counted with a partial
-    aggregate, only repeated ids are kept, and the rows are matched back with a null-safe
-    join (adaptive execution splits a hot id's partition if one id dominates).
+    aggregate, only repeated ids are kept, and the rows are matched back with a join (adaptive
+    execution splits a hot id's partition if one id dominates). Rows without an id need only
+    their number and take no part in the join.
     """
     row_rules = F.filter(
         F.array(
@@ -137,10 +139,12 @@ def violating_rows(orders: DataFrame, production: DataFrame) -> DataFrame:
         "extracted_at",
     )
     repeated_ids = (
-        orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(
-            F.col("order_id").alias("dup_id"))
+        orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2).select("order_id")
     )
-    dup_rows = base.join(repeated_ids, base["order_id"].eqNullSafe(repeated_ids["dup_id"])).select(
+    without_id = base.where(F.col("order_id").isNull())
+    several = attach_scalar(without_id, table_size(without_id, "_rows"), "_rows").where(F.col("_rows") >= 2)
+    dup_rows = base.join(repeated_ids, "order_id").unionByName(several.drop("_rows")).select(
         F.lit("site_orders").alias("table_name"),
         F.lit(3).cast("long").alias("rule_no"),
         F.col("order_id").alias("record_id"),
@@ -262,10 +266,6 @@ def dq_report_by_site(orders: DataFrame, production: DataFrame) -> DataFrame:
         F.sum("n_negative").cast("long").alias("r4"),
     )
     p = production.groupBy("site").agg(F.count_if(percent_out_of_range()).cast("long").alias("r5"))
-    rows = []
-    for n in ORDER_RULES:
-        rows.append(o.select("site", F.lit(n).cast("long").alias("rule_no"), F.lit("site_orders").alias("table_name"),
-                             F.lit(RULE_MESSAGES[n]).alias("message"), F.col(f"r{n}").alias("violations")))
-    rows.append(p.select("site", F.lit(5).cast("long").alias("rule_no"), F.lit("production_lots").alias("table_name"),
-                         F.lit(RULE_MESSAGES[5]).alias("message"), F.col("r5").alias("violations")))
-    return reduce(DataFrame.unionByName, rows).where(F.col("violations") > 0)
+    rows = _rule_rows(o, ORDER_RULES, "site_orders", "site").unionByName(
+        _rule_rows(p, PRODUCTION_RULES, "production_lots", "site"))
+    return rows.where(F.col("violations") > 0)

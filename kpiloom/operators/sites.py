@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.functions.dates import run_stamp
 from kpiloom.functions.numeric import exact_sum, from_money, money
-from kpiloom.functions.sites import canonical_site_map
+from kpiloom.functions.sites import canonical_site_map, with_canonical_site
 from kpiloom.operators import kpi
+from kpiloom.operators.relational import attach_scalar, enrich_lookup
+from kpiloom.schemas import KPI_COLUMNS
 
 
 def _kpi_keys(orders: DataFrame, production: DataFrame) -> DataFrame:
@@ -64,35 +67,19 @@ def site_name_variants(tables: dict, canonical: DataFrame) -> DataFrame:
     return out
 
 
-def normalize_sites(df: DataFrame, canonical: DataFrame = None, mapping: DataFrame = None) -> DataFrame:
-    """Replace ``site`` by its canonical spelling; rows without a match are dropped.
-
-    ``mapping`` (``raw_site, canonical_site``) is built from ``canonical`` when not given. It
-    has one row per distinct raw spelling; adaptive execution broadcasts it when its measured
-    size is small and falls back to a shuffle join otherwise.
-    """
-    if mapping is None:
-        mapping = canonical_site_map(df, canonical)
-    mapping = mapping.where(F.col("canonical_site").isNotNull())
-    joined = df.join(mapping, df["site"] == mapping["raw_site"], "inner")
-    return joined.select(*[F.col("canonical_site").alias("site") if c == "site" else df[c] for c in df.columns])
-
-
 def kpi_enriched_normalized_sites(orders, production, staff, suppliers, canonical, at=None) -> DataFrame:
     """The enriched KPI table after mapping every site spelling onto its canonical name.
 
-    One spelling map is built from the distinct site values of all three tables, so the
-    match-key function runs once per spelling; the same map then serves the three joins.
+    The rows are summed up by raw spelling and month first, so only these few sums are mapped
+    and summed again; each fact table is read once, and none of its rows is shuffled.
     """
-    spellings = orders.select("site").unionByName(production.select("site")).unionByName(staff.select("site"))
-    mapping = canonical_site_map(spellings, canonical)
-    return kpi.kpi_enriched(
-        normalize_sites(orders, mapping=mapping),
-        normalize_sites(production, mapping=mapping),
-        normalize_sites(staff, mapping=mapping),
-        suppliers,
-        at=at,
-    )
+    sums = with_canonical_site(kpi.additive_sums(orders, production), canonical).groupBy("site", "year_month").agg(
+        *[F.sum(c).alias(c) for c in kpi.SUM_COLUMNS])
+    heads = with_canonical_site(kpi.staff_headcount(staff), canonical).groupBy("site").agg(
+        F.sum("employee_count").alias("employee_count"))
+    table = kpi.finish_sums(sums).withColumn("generated_at", run_stamp(at))
+    table = enrich_lookup(table, heads, "site", {"employee_count": 0})
+    return attach_scalar(table, kpi.supplier_total(suppliers), "supplier_count").select(*KPI_COLUMNS)
 
 
 def kpi_reconciliation(orders: DataFrame, production: DataFrame) -> DataFrame:

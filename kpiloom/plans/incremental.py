@@ -4,43 +4,27 @@ Extracts arrive in batches (a day or a month of extraction time). Instead of rec
 KPI table from every row after each batch, the job keeps the KPIs' additive running sums per
 site and month (counts, sums and the numerators and denominators of the means), adds each
 batch's sums for the keys it touches, and re-derives only those keys' KPI rows. A commit
-marker per batch makes restarts resume after the last committed batch.
+record per batch makes restarts resume after the last committed batch.
 """
 
 import datetime as _dt
-import logging
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import run_stamp
-from kpiloom.functions.numeric import money
 from kpiloom.operators import history, kpi
 from kpiloom.plans.report_jobs import WAREHOUSE_TABLE, fresh_output_dir
 from kpiloom.schemas import KPI_COLUMNS
 from kpiloom.session import checkpoint_frame
-from kpiloom.sinks.writers import local_path, sink_table
+from kpiloom.sinks.state_table import add_commit, last_commit, merge_pending_days, read_state_table
+from kpiloom.sinks.writers import sink_table
 from kpiloom.sources.tables import scan_table
-from kpiloom.streaming.jobs import finish_running_kpis
-
-log = logging.getLogger(__name__)
 
 KEYS = ["site", "year_month"]
-SUM_COLUMNS = ["orders_count", "completed_count", "lead_sum", "lead_n", "cost_sum", "pct_sum", "pct_n",
-               "defects_total", "production_count"]
-
-
-def batch_sums(orders: DataFrame, production: DataFrame) -> DataFrame:
-    """Additive KPI sums per site and month of one batch of order and lot rows."""
-    o = kpi.derive_order_rows(orders).where(F.col("site").isNotNull()).groupBy(*KEYS).agg(
-        F.count("order_id").alias("orders_count"), F.count("completed_ts").alias("completed_count"),
-        F.sum("lead_days").alias("lead_sum"), F.count("lead_days").alias("lead_n"),
-        F.sum(money("cost")).alias("cost_sum"))
-    p = kpi.derive_production_rows(production).where(F.col("site").isNotNull()).groupBy(*KEYS).agg(
-        F.sum("percent_complete").alias("pct_sum"), F.count("percent_complete").alias("pct_n"),
-        F.sum("defects").alias("defects_total"), F.count("prod_id").alias("production_count"))
-    return o.join(p, KEYS, "full")
+SUM_COLUMNS = kpi.SUM_COLUMNS
+COMMIT_SCHEMA = "batch long, sums string"
 
 
 def add_sums(state: DataFrame, batch: DataFrame, stamp) -> DataFrame:
@@ -62,12 +46,7 @@ def kpis_from_sums(sums: DataFrame, staff: DataFrame, suppliers: DataFrame) -> D
     ``staff`` and ``suppliers`` may be the raw sources or, inside a batch loop, their kept
     aggregates (``site, employee_count`` and a one-row ``supplier_count``).
     """
-    fixed = sums.withColumns({
-        "orders_count": F.coalesce("orders_count", F.lit(0)).cast("long"),
-        "completed_count": F.coalesce("completed_count", F.lit(0)).cast("long"),
-        "production_count": F.coalesce("production_count", F.lit(0)).cast("long"),
-    })
-    table = finish_running_kpis(fixed).join(fixed.select(*KEYS, "generated_at"), KEYS)
+    table = kpi.finish_sums(sums).join(sums.select(*KEYS, "generated_at"), KEYS)
     if staff is not None and "employee_count" in staff.columns:
         table = kpi.enrich_lookup(table, staff, "site", {"employee_count": 0})
         table = kpi.attach_scalar(table, suppliers, "supplier_count")
@@ -75,19 +54,13 @@ def kpis_from_sums(sums: DataFrame, staff: DataFrame, suppliers: DataFrame) -> D
     return kpi.enrich_kpis(table, staff, suppliers).select(*KPI_COLUMNS)
 
 
-def _committed(root: str):
-    folder = os.path.join(local_path(root), "_commits")
-    if not os.path.isdir(folder):
-        return -1
-    done = [int(n.split("=")[1]) for n in os.listdir(folder) if n.startswith("batch=")]
-    return max(done) if done else -1
-
-
-def _commit(root: str, batch_no: int):
-    folder = os.path.join(local_path(root), "_commits")
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, f"batch={batch_no}"), "w") as fh:
-        fh.write(_dt.datetime.now().isoformat())
+def batch_number(bounds):
+    """Number of the batch whose extraction-time bounds hold a row; null outside all of them."""
+    number = F
+    for n, (start, end) in enumerate(bounds):
+        low, high = (F.lit(str(x)).cast("timestamp_ntz") for x in (start, end))
+        number = number.when((F.col("extracted_at") >= low) & (F.col("extracted_at") < high), n)
+    return number
 
 
 def incremental_kpis(spark: SparkSession, orders: DataFrame, production: DataFrame, staff: DataFrame,
@@ -96,28 +69,31 @@ def incremental_kpis(spark: SparkSession, orders: DataFrame, production: DataFra
     """Apply extract batches in order and keep warehouse table ``table`` current.
 
     ``batch_bounds`` lists ``(start, end)`` extraction-time bounds, one per batch (rows with
-    start <= extracted_at < end). The running sums of batch n are stored under
-    ``root/sums/batch=n`` and a marker under ``root/_commits`` records the batch as done;
-    a restart resumes after the last marker, so no batch is added twice. ``stop_after`` ends
+    start <= extracted_at < end). The running sums after a batch go to a new folder below
+    ``root``, and a commit there names it and records the batch as done; a restart resumes after the last marker, so no batch is added twice. ``stop_after`` ends
     the run after that batch (for controlled restarts).
     """
-    last = _committed(root)
-    state = spark.read.parquet(os.path.join(root, "sums", f"batch={last}")) if last >= 0 else None
+    done = last_commit(spark, f"{root}/commits", COMMIT_SCHEMA)
+    last = done.batch if done else -1
+    state = spark.read.parquet(f"{root}/{done.sums}") if done else None
+    pending = [n for n in range(len(batch_bounds)) if n > last]
+    if not pending:
+        return spark.table(table)
+    # both fact tables are read once, whatever the number of batches
+    sums = kpi.additive_sums(orders, production, batch=batch_number(batch_bounds)).where(F.col("batch") > last)
+    path = f"{root}/batches-{uuid.uuid4().hex}"
+    sums.write.partitionBy("batch").parquet(path)
+    batches = spark.read.schema(sums.schema).parquet(path)
     # the side inputs are given whole: aggregate them once and keep the small results
     heads = kpi.staff_headcount(staff).persist()
     total = kpi.supplier_total(suppliers).persist()
-    for n, (start, end) in enumerate(batch_bounds):
-        if n <= last:
-            continue
-        cond = (F.col("extracted_at") >= F.lit(str(start)).cast("timestamp_ntz")) & (
-            F.col("extracted_at") < F.lit(str(end)).cast("timestamp_ntz"))
-        sums = batch_sums(orders.where(cond), production.where(cond))
-        state = add_sums(state, sums, run_stamp())
-        path = os.path.join(root, "sums", f"batch={n}")
-        state.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+    for n in pending:
+        state = add_sums(state, batches.where(F.col("batch") == n).drop("batch"), run_stamp())
+        name = f"sums-{uuid.uuid4().hex}"
+        state.write.parquet(f"{root}/{name}")
+        state = spark.read.parquet(f"{root}/{name}")
         sink_table(kpis_from_sums(state, heads, total), table)
-        _commit(root, n)
+        add_commit(spark, f"{root}/commits", (n, name), COMMIT_SCHEMA)
         if stop_after is not None and n >= stop_after:
             break
     heads.unpersist()
@@ -154,24 +130,13 @@ def kpi_incremental_merge_job(spark: SparkSession, base_dir: str, root: str = No
     return checkpoint_frame(final)
 
 
-def merge_batches_in_order(rows: DataFrame, batch_col: str, key: str = "order_id",
-                           order_col: str = "extracted_at") -> DataFrame:
-    """The current-state table after merging every batch of ``rows`` in batch order.
+def orders_upsert_merge_job(spark: SparkSession, base_dir: str, table_path: str = None,
+                            until: _dt.date = None) -> DataFrame:
+    """Merge the pending extraction days into the current-state order table; return the table.
 
-    Merging batch after batch keeps, per key, the row that is latest by ``order_col`` (a later
-    batch wins a tie). That rule is a maximum under the order (``order_col``, batch), so the
-    state after the last batch is one maximum over all rows: computed here in one distributed
-    aggregation, with partial aggregation on the map side, instead of one job per batch.
-    Merging a batch again cannot change a maximum, so re-merging is a no-op.
+    ``table_path`` is the stored table of earlier runs; without it a new one is made.
     """
-    values = [c for c in rows.columns if c not in (key, order_col, batch_col)]
-    best = F.max(F.struct(F.col(order_col), F.col(batch_col), *[F.col(c) for c in values])).alias("_b")
-    merged = rows.where(F.col(key).isNotNull()).groupBy(key).agg(best)
-    return merged.select(key, *[F.col(f"_b.{c}").alias(c) for c in values], F.col(f"_b.{order_col}").alias(order_col))
-
-
-def orders_upsert_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-state order table after merging daily extract batches in day order."""
+    table_path = table_path or fresh_output_dir(spark, "orders-current")
     orders = scan_table(spark, "site_orders", base_dir).select(*history.ORDER_COLUMNS)
-    daily = orders.withColumn("batch_day", F.to_date("extracted_at"))
-    return merge_batches_in_order(daily, "batch_day").select(*history.ORDER_COLUMNS)
+    merge_pending_days(orders, table_path, until)
+    return read_state_table(spark, table_path).select(*history.ORDER_COLUMNS)

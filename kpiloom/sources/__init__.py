@@ -1,8 +1,8 @@
 """Readers for the KPI jobs' inputs."""
 
-from kpiloom.sources.tables import read_sources, scan_table, table_path
+from kpiloom.sources.tables import read_existing, scan_table, table_path
 
-__all__ = ["read_sources", "scan_table", "table_path"]
+__all__ = ["read_existing", "scan_table", "table_path"]
 from kpiloom.sources.files import NULL_TOKENS, empty_frame, scan_csv, scan_optional, scan_workbooks
 
 __all__ += ["NULL_TOKENS", "empty_frame", "scan_csv", "scan_optional", "scan_workbooks"]

@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.schemas import SOURCE_TABLES
@@ -46,7 +47,11 @@ def scan_table(spark: SparkSession, name: str, base_dir: str = None, schema=None
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_sources(spark: SparkSession, base_dir: str, names=None) -> dict:
-    """All named source tables of a folder as a dict of lazy DataFrames."""
-    names = names or list(SOURCE_TABLES)
-    return {n: scan_table(spark, n, base_dir) for n in names}
+def read_existing(spark: SparkSession, path: str, schema):
+    """The Parquet files at ``path``, or None if there is no such folder; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

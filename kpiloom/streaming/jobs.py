@@ -10,12 +10,14 @@ so the complete result is small), which makes a replayed batch harmless.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import month_end, parse_time_lenient
 from kpiloom.functions.numeric import from_money, money, round_half_even
 from kpiloom.operators import history, kpi, quality
+from kpiloom.sinks.state_table import merge_batch
+from kpiloom.sources.tables import read_existing
 
 # Measures of the monthly KPIs that can be kept as running state (all additive or countable).
 def _order_state_measures(cond=None):
@@ -55,25 +57,6 @@ def running_kpis(orders: DataFrame, production: DataFrame) -> DataFrame:
     )
 
 
-def finish_running_kpis(state: DataFrame) -> DataFrame:
-    """The monthly KPI table (first eleven columns) from the running state."""
-    from kpiloom.functions.dates import month_start
-    from kpiloom.functions.numeric import safe_ratio
-
-    mean_lead = F.try_divide(F.col("lead_sum").cast("double"), F.col("lead_n").cast("double"))
-    mean_pct = F.try_divide(F.col("pct_sum").cast("double"), F.col("pct_n").cast("double"))
-    return state.select(
-        "site", "year_month", "orders_count", "completed_count",
-        round_half_even(F.coalesce(mean_lead, F.lit(0.0)), 2).alias("avg_lead_days"),
-        F.coalesce(from_money("cost_sum"), F.lit(0.0)).alias("cost_total"),
-        round_half_even(F.coalesce(mean_pct, F.lit(0.0)), 2).alias("avg_percent_complete"),
-        F.coalesce(F.col("defects_total"), F.lit(0)).cast("long").alias("defects_total"),
-        "production_count",
-        round_half_even(safe_ratio("completed_count", "orders_count"), 3).alias("completion_rate"),
-        month_start("year_month").alias("year_month_date"),
-    )
-
-
 def _replace_folder(path):
     def write(batch: DataFrame, batch_id: int):
         batch.write.mode("overwrite").parquet(path)
@@ -88,7 +71,7 @@ def start_kpi_stream(orders: DataFrame, production: DataFrame, out_path: str, ch
     Late rows are included however late: the running state never drops a month.
     """
     state = running_kpis(orders, production)
-    return _start(finish_running_kpis(state).writeStream.outputMode("complete")
+    return _start(kpi.finish_sums(state).writeStream.outputMode("complete")
                   .option("checkpointLocation", checkpoint).foreachBatch(_replace_folder(out_path)), available_now)
 
 
@@ -151,11 +134,9 @@ def start_order_kpis_cutoff_stream(orders: DataFrame, out_dir: str, checkpoint:
         if clock is not None:
             closed = batch.where((F.col("accepted_rows") > 0) & (F.col("close_at") < F.lit(clock)))
             closed = finish_order_kpis(closed).withColumn("closed_in_batch", F.lit(batch_id).cast("long"))
-            try:
-                seen = spark.read.parquet(closed_path).select("site", "year_month")
+            seen = read_existing(spark, closed_path, closed.schema)
+            if seen is not None:
                 closed = closed.join(seen, ["site", "year_month"], "left_anti")
-            except Exception:
-                pass
             closed.write.mode("append").parquet(closed_path)
         batch.unpersist()
 
@@ -206,46 +187,14 @@ def start_quality_stream(orders: DataFrame, production: DataFrame, out_path: str
                   .option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
-def start_orders_upsert_stream(orders: DataFrame, table_path: str, checkpoint: str, buckets: int = 16,
-                               available_now: bool = False):
+def start_orders_upsert_stream(orders: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
     """Keep a current-state order table at ``table_path`` by merging every micro-batch.
 
-    The table is partitioned by a hash bucket of ``order_id``; each micro-batch reads only the
-    buckets its ids fall into, merges (latest extraction wins) and replaces just those
-    partitions. Replaying a batch after a restart leaves the table unchanged.
+    The latest extraction of an order wins. Replaying a batch after a restart leaves the table
+    unchanged; ``read_state_table`` returns its rows.
     """
     def write(batch: DataFrame, batch_id: int):
-        merge_into_bucketed_table(batch.sparkSession, batch, table_path, buckets)
+        merge_batch(batch.select(*history.ORDER_COLUMNS), table_path)
 
     return _start(orders.where(F.col("order_id").isNotNull()).writeStream
                   .option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
-
-
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def merge_into_bucketed_table(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 16):
-    """Upsert ``batch`` into the bucketed current-state table (dynamic partition overwrite)."""
-    from kpiloom.session import checkpoint_frame
-
-    incoming = history.latest_by_key(batch.select(*history.ORDER_COLUMNS)).select(*history.ORDER_COLUMNS)
-    incoming = checkpoint_frame(incoming.withColumn("bucket", bucket_of("order_id", buckets)))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-        merged = history.upsert_latest(current.drop("bucket"), incoming.drop("bucket"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = incoming.drop("bucket")
-    merged = checkpoint_frame(merged.withColumn("bucket", bucket_of("order_id", buckets)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-
-
-def read_state_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-state order table without its bucket column."""
-    return spark.read.parquet(table_path).drop("bucket").select(*history.ORDER_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_key
 
-from kpiloom.operators import history
+from kpiloom.operators import history, kpi
 from kpiloom.plans import analysis_jobs as aj
 from kpiloom.plans import incremental, kpi_jobs
 from kpiloom.sources.tables import scan_table
@@ -101,6 +101,25 @@ def test_normalized_sites_are_canonical_and_reconcile(spark, odd):
     assert len({(r.site, r.year_month) for r in rows}) == len(rows)
 
 
+def test_normalized_sites_equal_kpis_of_renamed_rows(spark, odd):
+    names = {_key(s): s for s in _pdf(spark, odd, "site_teams").site}
+
+    def renamed(table):
+        df = scan_table(spark, table, odd)
+        spellings = [(r.site, names[_key(r.site)]) for r in df.select("site").distinct().collect()
+                     if r.site is not None and _key(r.site) in names]
+        known = spark.createDataFrame(spellings, "site string, canonical string")
+        return df.join(known, "site").withColumn("site", F.col("canonical")).drop("canonical")
+
+    expected = kpi.kpi_enriched(*map(renamed, ("site_orders", "production_lots", "staff_roster")),
+                                scan_table(spark, "supplier_register", odd))
+    got = aj.kpi_enriched_normalized_sites_job(spark, odd)
+    assert got.columns == expected.columns
+    assert rows_key(got.drop("generated_at").collect()) == rows_key(expected.drop("generated_at").collect())
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [order_id") == 1 and plan.count("Relation [prod_id") == 1
+
+
 def test_distinct_estimate_within_five_percent(spark, odd):
     approx = {(r.site, r.year_month): r for r in aj.distinct_orders_approx_job(spark, odd).collect()}
     exact = {(r.site, r.year_month): r for r in aj.distinct_orders_exact_job(spark, odd).collect()}

@@ -2,8 +2,11 @@
 
 import os
 
-from kpiloom.operators import kpi, quality
+from compare import rows_key
+
+from kpiloom.operators import history, kpi, quality
 from kpiloom.schemas import PRODUCTION_LOTS, SITE_ORDERS
+from kpiloom.sinks.state_table import read_state_table
 from kpiloom.streaming import jobs
 from test_dirty_fixture import LOTS, ORDERS, T0
 
@@ -36,12 +39,10 @@ def test_kpi_and_quality_streams_equal_batch(spark, scratch):
 
 
 def test_upsert_stream_keeps_latest_rows(spark, scratch):
-    from kpiloom.operators import history
-
     op, table = os.path.join(scratch, "o"), os.path.join(scratch, "t")
     _arrivals(spark, ORDERS, SITE_ORDERS, op)
     jobs.start_orders_upsert_stream(_stream(spark, op, SITE_ORDERS), table, os.path.join(scratch, "c"),
                                     available_now=True).awaitTermination()
-    got = sorted(r.order_id for r in jobs.read_state_table(spark, table).collect())
-    expected = sorted(r.order_id for r in history.orders_latest_state(spark.read.parquet(op)).collect())
-    assert got == expected
+    got = read_state_table(spark, table).select(*history.ORDER_COLUMNS)
+    expected = history.orders_latest_state(spark.read.parquet(op))
+    assert rows_key(got.collect()) == rows_key(expected.collect())
