@@ -25,9 +25,15 @@ from kpiloom.session import checkpoint_dir, ship_library
 
 #: Encoded words that a task remembers before it starts anew; this only saves time.
 REMEMBERED_WORDS = 1_200_000
+#: What Python takes for letters or blanks, but tokenizers join with the mark after it: ``_``,
+#: separators, and letters that end in a mark of their own when normalized or in lower case.
+_JOINING = (
+    "_\x1c-\x1f\u0130\u0958-\u095f\u09dc\u09dd\u09df\u0a33\u0a36\u0a59-\u0a5b\u0a5e\u0b5c\u0b5d\u0f43\u0f4d\u0f52\u0f57\u0f5c\u0f69"
+    "\ufb1d\ufb1f\ufb2a-\ufb36\ufb38-\ufb3c\ufb3e\ufb40\ufb41\ufb43\ufb44\ufb46-\ufb4e"
+)
 #: Marks after a word; an apostrophe can belong to it.
-_MARKS = re.compile(r"[!-&(-/:-@\[-`{-~]+$")
-_MARKED = re.compile(r"[^\w\s][.,] ")
+_MARKS = re.compile(rf"(?<![{_JOINING}])[!-&(-/:-@\[-`{{-~]+$")
+_MARKED = re.compile(rf"[.,](?<=[^\w\s].|[{_JOINING}].) ")
 FILE_SCHEMA = "doc_id long, part int, place long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
