@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm.samples import held_out, training_ids
+from kpiloom.llm.samples import held_out, training_rows
 from kpiloom.llm.textblocks import blocks
 from kpiloom.session import ship_library
 
-#: Documents that the language models learn from, at most.
+#: Documents that the model of each language learns from, about; rarer languages use all they have.
 TRAINING_DOCS = 8_000
 UNKNOWN = "und"
 #: Longest context in bytes, and number of byte classes.
@@ -132,16 +132,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict the language of every whole text of ``docs(doc_id, text, lang)``.
 
     Returns ``doc_id``, ``held_out`` (not used for training), ``lang_pred`` and ``score``, the
-    probability of the language given the text. The models learn from at most
-    ``TRAINING_DOCS`` labelled documents that aren't held out. A text that is null or has no
+    probability of the language given the text. Each language is
+    learned from about ``TRAINING_DOCS`` labelled documents that aren't held out, or from all if
+    it has fewer. A text that is null or has no
     letter is ``und`` with score 0, as is every text when nothing is labelled. Repeated rows are
     predicted alike; other columns are ignored.
     """
     spark = docs.sparkSession
     ship_library(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
-    chosen = training_ids(docs.where("lang is not null").select("doc_id"), TRAINING_DOCS).distinct()
-    model = spark.sparkContext.broadcast(train(docs.where("lang is not null").join(F.broadcast(chosen), "doc_id").select("lang", "text")))
+    model = spark.sparkContext.broadcast(train(training_rows(docs, "lang", TRAINING_DOCS).select("lang", "text")))
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
         _predicted(model), "doc_id long, held_out boolean, lang_pred string, score double"
     )

@@ -18,3 +18,13 @@ def training_ids(labelled: DataFrame, limit: int) -> DataFrame:
     """
     rows = labelled.where(F.col("doc_id").isNotNull() & ~held_out())
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+
+
+def training_rows(labelled: DataFrame, label: str, limit: int) -> DataFrame:
+    """About ``limit`` rows for each value of ``label`` outside the held-out third, or all if there are fewer.
+
+    The choice is by the hash of ``doc_id``, as in ``training_ids``, and needs no sorting.
+    """
+    rows = labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+    totals = rows.groupBy(label).agg(F.count("*").alias("_total"))
+    return rows.join(F.broadcast(totals), label).where(F.pmod(F.xxhash64("doc_id"), "_total") < limit).drop("_total")
