@@ -14,27 +14,47 @@ from pyspark.sql import functions as F
 from kpiloom.llm.decontamination import find_contamination
 from kpiloom.llm.language_id import UNKNOWN, identify_languages
 from kpiloom.llm.ngram_join import ngram_components
-from kpiloom.llm.rows import without_ids
+from kpiloom.llm.rows import stored, without_ids
 from kpiloom.llm.source_mixing import in_mixed_order
 from kpiloom.llm.token_files import read_tokenizer, token_files
 from kpiloom.session import checkpoint_dir
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Store the documents with a key of each row as ``doc_id``, since their own ids can be missing or repeated."""
+    return stored(docs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
+
+
+def _without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Drop the rows with the keys in ``dropped``; the others get their own ids back."""
+    return without_ids(rows, dropped).withColumn("doc_id", F.col("_own_id")).drop("_own_id")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    return without_ids(docs, identify_languages(docs).where(F.col("lang_pred") == UNKNOWN))
+    rows = _with_keys(docs)
+    return _without_keys(rows, identify_languages(rows).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    docs = docs.dropDuplicates(["doc_id"]) if docs.groupBy("doc_id").count().where("count > 1").limit(1).count() else docs
-    return without_ids(docs, ngram_components(docs).where("doc_id != component_id"))
+    """Keep one document, that with the smallest id, of each group of near-duplicates.
+
+    Only the texts decide: documents that share an id or have none are compared like others.
+    """
+    rows = _with_keys(docs)
+    linked = stored(ngram_components(rows).where("doc_id != component_id").select("doc_id", "component_id"))
+    firsts = linked.select(F.col("component_id").alias("doc_id"), "component_id").distinct()
+    members = stored(rows.select("doc_id", "_own_id").join(linked.unionByName(firsts), "doc_id"))
+    order = F.struct(F.col("_own_id").isNull(), "_own_id", "doc_id")
+    kept = members.groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
+    return _without_keys(rows, members.join(kept.select("doc_id"), "doc_id", "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without_ids(docs, find_contamination(docs, benchmark).where("contaminated"))
+    rows = _with_keys(docs)
+    return _without_keys(rows, find_contamination(rows, benchmark).where("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
