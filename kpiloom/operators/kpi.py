@@ -225,8 +225,8 @@ def additive_sums(orders: DataFrame, production: DataFrame, **more_keys) -> Data
     return o.join(p, [*keys, "_pkey"], "full").select(*keys, label, *SUM_COLUMNS)
 
 
-def finish_sums(sums: DataFrame) -> DataFrame:
-    """The monthly KPI table (first eleven columns) from the additive sums per site and month."""
+def finish_sums(sums: DataFrame, *more: str) -> DataFrame:
+    """The monthly KPI table (first eleven columns) from the additive sums per site and month, and columns ``more``."""
     def mean(total, n):
         return round_half_even(safe_ratio(total, n), 2)
 
@@ -240,7 +240,7 @@ def finish_sums(sums: DataFrame) -> DataFrame:
         mean("pct_sum", "pct_n").alias("avg_percent_complete"),
         whole("defects_total"), whole("production_count"),
         round_half_even(safe_ratio("completed_count", "orders_count"), 3).alias("completion_rate"),
-        month_start("year_month").alias("year_month_date"),
+        month_start("year_month").alias("year_month_date"), *more,
     )
 
 

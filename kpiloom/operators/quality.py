@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.dates import parse_time_lenient
+from kpiloom.functions.dates import month_label, parse_time_lenient
 from kpiloom.functions.numeric import exact_sum
 from kpiloom.operators.relational import attach_scalar, table_size
 
@@ -269,3 +269,25 @@ def dq_report_by_site(orders: DataFrame, production: DataFrame) -> DataFrame:
     rows = _rule_rows(o, ORDER_RULES, "site_orders", "site").unionByName(
         _rule_rows(p, PRODUCTION_RULES, "production_lots", "site"))
     return rows.where(F.col("violations") > 0)
+
+
+def dq_report_trend(orders: DataFrame, production: DataFrame) -> DataFrame:
+    """The five rules per extraction month, with the rows checked and the share that breaks the rule.
+
+    A repeated order counts in the month in which it arrives. That takes the first month of each
+    order number, found in a pass that reads and shuffles the numbers and months alone; the other rules
+    need only one sum per month.
+    """
+    month = month_label("extracted_at").alias("extracted_month")
+    o = orders.select(month, "order_id", "created_at", "cost").groupBy("extracted_month").agg(
+        F.count("*").alias("rows_checked"), F.count_if(F.col("order_id").isNull()).alias("r1"),
+        F.count_if(F.col("created_at").isNull()).alias("r2"), F.count_if(negative_cost()).alias("r4"))
+    first = orders.select(month, "order_id").groupBy("order_id").agg(F.min("extracted_month").alias("extracted_month"))
+    new = first.groupBy("extracted_month").agg(F.count("*").alias("new_ids"))
+    o = o.join(new, "extracted_month", "left").withColumn("r3", F.expr("rows_checked - coalesce(new_ids, 0)"))
+    p = production.select(month, "percent_complete").groupBy("extracted_month").agg(
+        F.count("*").alias("rows_checked"), F.count_if(percent_out_of_range()).alias("r5"))
+    keys = ("extracted_month", "rows_checked")
+    rows = _rule_rows(o, ORDER_RULES, "site_orders", *keys).unionByName(_rule_rows(p, PRODUCTION_RULES, "production_lots", *keys))
+    return rows.select("extracted_month", "rule_no", "table_name", "message", "rows_checked", "violations",
+                       F.expr("violations / rows_checked").alias("violation_rate"))

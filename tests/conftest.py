@@ -43,6 +43,17 @@ def odd():
     return data_dir("odd")
 
 
+@pytest.fixture(scope="session")
+def empty_tables():
+    """A folder of all source tables without rows."""
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="kpiloom-empty-")
+    for name in os.listdir(data_dir("odd")):
+        pq.write_table(pq.read_schema(os.path.join(data_dir("odd"), name)).empty_table(), os.path.join(folder, name))
+    return folder
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="kpiloom-test-")
