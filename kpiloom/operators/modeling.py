@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.numeric import nan_to_null
 from kpiloom.operators import kpi
+from kpiloom.session import checkpoint_frame
 
 PROFILE_FEATURES = ["mean_orders", "mean_completion_rate", "mean_lead_days", "mean_percent_complete",
                     "defects_per_lot"]
@@ -34,8 +35,13 @@ def site_profiles(kpis: DataFrame) -> DataFrame:
 
 
 def site_kpi_clusters(kpis: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
-    """Sites grouped into ``k`` clusters of similar KPI profiles (standardized k-means)."""
-    profiles = site_profiles(kpis).na.fill(0.0, subset=PROFILE_FEATURES)
+    """Sites grouped into ``k`` clusters of similar KPI profiles (standardized k-means).
+
+    Fitting reads the few profiles many times, so they are stored first.
+    """
+    profiles = checkpoint_frame(site_profiles(kpis).na.fill(0.0, subset=PROFILE_FEATURES))
+    if profiles.isEmpty():
+        return profiles.select("site", F.lit(0).cast("long").alias("cluster"), "months", *PROFILE_FEATURES)
     assembled = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(scaled)
@@ -99,8 +105,15 @@ def completion_time_model(orders: DataFrame):
 
 
 def predict_open_lead_times(orders: DataFrame, model=None) -> DataFrame:
-    """Predicted lead days of the open orders (trained on completed orders unless given)."""
-    model = model or completion_time_model(orders)
-    open_rows = lead_time_training_rows(orders).where(~F.col("completed"))
-    return model.transform(open_rows).select(
+    """Predicted lead days of the open orders (trained on completed orders unless given).
+
+    Without a completed order there is nothing to learn from, and the predictions are null.
+    """
+    rows = lead_time_training_rows(orders)
+    open_rows = rows.where(~F.col("completed"))
+    if model is None and rows.where("completed").isEmpty():
+        predicted = open_rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        predicted = (model or completion_time_model(orders)).transform(open_rows)
+    return predicted.select(
         "order_id", "site", "year_month", "cost", F.round("prediction", 2).alias("predicted_lead_days"))

@@ -17,7 +17,6 @@ from kpiloom.functions.dates import run_stamp
 from kpiloom.operators import history, kpi
 from kpiloom.plans.report_jobs import WAREHOUSE_TABLE, fresh_output_dir
 from kpiloom.schemas import KPI_COLUMNS
-from kpiloom.session import checkpoint_frame
 from kpiloom.sinks.state_table import add_commit, last_commit, merge_pending_days, read_state_table
 from kpiloom.sinks.writers import sink_table
 from kpiloom.sources.tables import scan_table
@@ -70,35 +69,38 @@ def incremental_kpis(spark: SparkSession, orders: DataFrame, production: DataFra
 
     ``batch_bounds`` lists ``(start, end)`` extraction-time bounds, one per batch (rows with
     start <= extracted_at < end). The running sums after a batch go to a new folder below
-    ``root``, and a commit there names it and records the batch as done; a restart resumes after the last marker, so no batch is added twice. ``stop_after`` ends
-    the run after that batch (for controlled restarts).
+    ``root``, and a commit there names it and records the batch as done; a restart resumes after the last
+    marker, so no batch is added twice. ``stop_after`` ends the run after that batch (for controlled
+    restarts). Returns the rows written last; without a pending batch, the table is written as it stands.
     """
     done = last_commit(spark, f"{root}/commits", COMMIT_SCHEMA)
     last = done.batch if done else -1
     state = spark.read.parquet(f"{root}/{done.sums}") if done else None
     pending = [n for n in range(len(batch_bounds)) if n > last]
-    if not pending:
-        return spark.table(table)
-    # both fact tables are read once, whatever the number of batches
-    sums = kpi.additive_sums(orders, production, batch=batch_number(batch_bounds)).where(F.col("batch") > last)
-    path = f"{root}/batches-{uuid.uuid4().hex}"
-    sums.write.partitionBy("batch").parquet(path)
-    batches = spark.read.schema(sums.schema).parquet(path)
     # the side inputs are given whole: aggregate them once and keep the small results
     heads = kpi.staff_headcount(staff).persist()
     total = kpi.supplier_total(suppliers).persist()
+    if pending:  # both fact tables are read once, whatever the number of batches
+        sums = kpi.additive_sums(orders, production, batch=batch_number(batch_bounds)).where(F.col("batch") > last)
+        path = f"{root}/batches-{uuid.uuid4().hex}"
+        sums.write.partitionBy("batch").parquet(path)
+        batches = spark.read.schema(sums.schema).parquet(path)
+    else:
+        if state is None:
+            state = add_sums(None, kpi.additive_sums(orders.limit(0), production.limit(0)), run_stamp())
+        written = sink_table(kpis_from_sums(state, heads, total), table)
     for n in pending:
         state = add_sums(state, batches.where(F.col("batch") == n).drop("batch"), run_stamp())
         name = f"sums-{uuid.uuid4().hex}"
         state.write.parquet(f"{root}/{name}")
         state = spark.read.parquet(f"{root}/{name}")
-        sink_table(kpis_from_sums(state, heads, total), table)
+        written = sink_table(kpis_from_sums(state, heads, total), table)
         add_commit(spark, f"{root}/commits", (n, name), COMMIT_SCHEMA)
         if stop_after is not None and n >= stop_after:
             break
     heads.unpersist()
     total.unpersist()
-    return spark.table(table)
+    return written
 
 
 def month_bounds(spark: SparkSession, *tables: DataFrame):
@@ -126,8 +128,7 @@ def kpi_incremental_merge_job(spark: SparkSession, base_dir: str, root: str = No
     production = scan_table(spark, "production_lots", base_dir)
     staff = scan_table(spark, "staff_roster", base_dir)
     suppliers = scan_table(spark, "supplier_register", base_dir)
-    final = incremental_kpis(spark, orders, production, staff, suppliers, root, month_bounds(spark, orders, production))
-    return checkpoint_frame(final)
+    return incremental_kpis(spark, orders, production, staff, suppliers, root, month_bounds(spark, orders, production))
 
 
 def orders_upsert_merge_job(spark: SparkSession, base_dir: str, table_path: str = None,
