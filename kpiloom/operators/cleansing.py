@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import parse_time_lenient
-from kpiloom.functions.sites import canonical_site_map
 from kpiloom.operators.quality import percent_out_of_range, validate_orders
 
 REASON_NO_SITE = "site is null"
@@ -19,25 +18,26 @@ REASON_BAD_START = "start_date is not a date"
 REASON_PERCENT = "percent_complete is out of range 0-100"
 
 
-def _with_site(df: DataFrame, teams: DataFrame) -> DataFrame:
+def _with_site(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``canonical_site`` and, to ``reasons``, what is wrong with the site."""
-    known = canonical_site_map(df, teams).withColumnRenamed("raw_site", "site")
+    known = sites.withColumnRenamed("raw_site", "site")
     site = F.when(F.col("site").isNull(), REASON_NO_SITE).when(F.col("canonical_site").isNull(), REASON_UNKNOWN_SITE)
     return df.join(known, "site", "left").withColumn("reasons", F.array_compact(F.concat("reasons", F.array(site))))
 
 
-def check_orders(orders: DataFrame, teams: DataFrame) -> DataFrame:
+def check_orders(orders: DataFrame, sites: DataFrame) -> DataFrame:
     """Order rows with ``canonical_site`` and all ``reasons`` to reject them; accepted rows have none.
 
-    An order needs a number, a creation date, a site that matches a team's, and no negative cost.
+    An order needs a number, a creation date, a known site, and no negative cost. ``sites`` maps each
+    ``raw_site`` to its ``canonical_site``, null if it has none.
     """
-    return _with_site(validate_orders(orders), teams).select(*orders.columns, "canonical_site", "reasons")
+    return _with_site(validate_orders(orders), sites).select(*orders.columns, "canonical_site", "reasons")
 
 
-def check_lots(lots: DataFrame, teams: DataFrame) -> DataFrame:
+def check_lots(lots: DataFrame, sites: DataFrame) -> DataFrame:
     """Lot rows with ``canonical_site`` and all ``reasons`` to reject them; accepted rows have none.
 
-    A lot needs a start date, a site that matches a team's, and a progress of 0 to 100 if it has one.
+    A lot needs a start date, a known site, and a progress of 0 to 100 if it has one.
     """
     start = F.col("start_date")
     missing = start.isNull() | (F.trim(start) == "")
@@ -45,7 +45,7 @@ def check_lots(lots: DataFrame, teams: DataFrame) -> DataFrame:
         F.when(missing, REASON_MISSING_START),
         F.when(~missing & parse_time_lenient("start_date").isNull(), REASON_BAD_START),
         F.when(percent_out_of_range(), REASON_PERCENT)))
-    return _with_site(lots.withColumn("reasons", reasons), teams).select(*lots.columns, "canonical_site", "reasons")
+    return _with_site(lots.withColumn("reasons", reasons), sites).select(*lots.columns, "canonical_site", "reasons")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

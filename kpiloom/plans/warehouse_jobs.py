@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.functions.sites import canonical_site_map
 from kpiloom.operators import cleansing, history, kpi
 from kpiloom.plans.report_jobs import WAREHOUSE_TABLE, ReportRun, fresh_output_dir, run_report
 from kpiloom.schemas import SOURCE_TABLES
@@ -22,14 +23,15 @@ DATABASE_TABLES = {"site_orders": "orders", "production_lots": "production", "si
 def build_cleansed_warehouse(orders: DataFrame, lots: DataFrame, teams: DataFrame, store: TableSet) -> DataFrame:
     """Store cleansed orders and lots, what was rejected, and the monthly KPIs of the cleansed rows.
 
-    The tables ``orders``, ``lots``, ``quarantined_orders``, ``quarantined_lots`` and ``kpis`` of ``store``
-    are switched together in the end. Before that, accepted and quarantined rows must add up to the
+    The tables ``site_names``, ``orders``, ``lots``, ``quarantined_orders``, ``quarantined_lots`` and ``kpis``
+    of ``store`` are switched together in the end. Before that, accepted and quarantined rows must add up to the
     input; if they don't, the run fails and all tables stay as they were. Returns the KPIs.
     """
+    sites = store.write("site_names", canonical_site_map(orders.select("site").unionByName(lots.select("site")), teams))
     kept = {}
     for name, raw, checked, reduced in (
-        ("orders", orders, cleansing.check_orders(orders, teams), cleansing.current_rows),
-        ("lots", lots, cleansing.check_lots(lots, teams), cleansing.different_rows),
+        ("orders", orders, cleansing.check_orders(orders, sites), cleansing.current_rows),
+        ("lots", lots, cleansing.check_lots(lots, sites), cleansing.different_rows),
     ):
         kept[name] = store.write(name, reduced(cleansing.accepted(checked)))
         rejected = store.write(f"quarantined_{name}", cleansing.quarantined(checked)).count()
