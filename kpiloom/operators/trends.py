@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import parse_time_lenient
 from kpiloom.operators import kpi
-from kpiloom.operators.backlog import month_text
+from kpiloom.operators.backlog import every_month, month_text
 
 MONTH = "year(year_month_date) * 12 + month(year_month_date) - 1"
 
@@ -18,9 +18,7 @@ def _monthly_series(counts: DataFrame) -> DataFrame:
     """``(site, m, y)``: each site's ``orders_count`` for every month of its span, 0 where it has no row."""
     dated = counts.selectExpr("site", "try_cast(year_month || '-01' as date) as year_month_date", "orders_count as y").where(
         "year_month_date is not null").selectExpr("site", f"{MONTH} as m", "y")
-    span = dated.groupBy("site").agg(F.min("m").alias("first"), F.max("m").alias("last"))
-    months = span.select("site", F.explode(F.sequence("first", "last")).alias("m"))
-    return months.join(dated, ["site", "m"], "left").fillna(0, ["y"])
+    return every_month(dated, "y")
 
 
 def kpi_forecast_accuracy(orders: DataFrame, windows=(3, 6, 12, 24, 0), least_history: int = 24) -> DataFrame:
