@@ -1,6 +1,7 @@
 """Session helpers: checkpoint location and lineage cuts."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,16 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_frame(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and read it from there.
+
+    Unlike a checkpoint, the table has a known size, so a small one is broadcast in later joins.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED = set()
 
 
