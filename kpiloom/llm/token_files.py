@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kpiloom.session import checkpoint_dir, ship_library
 
 #: Encoded words that a task remembers before it starts anew; this only saves time.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 500_000
 #: What Python takes for letters or blanks, but tokenizers join with the mark after it: ``_``,
 #: separators, and letters that end in a mark of their own when normalized or in lower case.
 _JOINING = (
@@ -49,7 +49,8 @@ class WordEncoder:
 
     Equal to encoding the whole text with the tokenizers library, for tokenizers that fold case,
     drop white space and cut words where letters end: such words are encoded once and
-    remembered. Texts that may hold special tokens are encoded whole.
+    remembered. Texts that may hold special tokens are encoded whole. Most words of a corpus occur
+    once, so only those met again stay in memory between tasks.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -58,20 +59,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.once: set[str] = set()
+        # where words of a-z reach the model as they are, asking it directly is several times faster
+        probes = ["a", "the", "zq", "internationalization"]
+        self.direct = all(self._direct(w) == self._whole(w) for w in probes)
+
+    def _direct(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def forget_rare(self) -> None:
+        """Free the words that occurred in one batch of texts only."""
+        for word in self.once:
+            del self.known[word]
+        self.once.clear()
 
     def _learn(self, new: set[str]) -> None:
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
         cut = {}
         for part in new:
             tail = _MARKS.search(part)
             if tail and part[: tail.start()].isalpha():
                 cut[part] = part[: tail.start()], tail[0]
         plain = new.difference(cut).union(*cut.values()).difference(self.known)
-        words = list(plain)
+        direct = {w for w in plain if w.isascii() and w.isalpha()} if self.direct else set()
+        self.known.update((w, self._direct(w)) for w in direct)
+        words = list(plain - direct)
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update(zip(words, (array("I", x.ids).tobytes() for x in found), strict=True))
         self.known.update((part, self.known[head] + self.known[tail]) for part, (head, tail) in cut.items())
+        self.once |= plain | cut.keys()
 
     def _parts(self, text: str) -> list[str] | None:
         """Words of a text, or none if it has to be encoded whole."""
@@ -86,12 +104,18 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         parts = [self._parts(text) for text in texts]
         new = set().union(*(p for p in parts if p is not None))
+        self.once -= new
         missing = new.difference(self.known)
+        if len(self.known) + len(missing) > REMEMBERED_WORDS:
+            self.forget_rare()
+        if len(self.known) + len(missing) > REMEMBERED_WORDS:
+            self.known.clear()
+            missing = new
         if missing:
-            self._learn(missing if len(self.known) + len(missing) <= REMEMBERED_WORDS else new)
+            self._learn(missing)
         word = self.known.__getitem__
         return [
-            b"".join(map(word, p)) if p is not None else array("I", self.tokenizer.encode(t, add_special_tokens=False).ids).tobytes()
+            b"".join(map(word, p)) if p is not None else self._whole(t)
             for t, p in zip(texts, parts, strict=True)
         ]
 
@@ -124,6 +148,7 @@ def _encoded(tokenizer_json: str, end_id: int):
                     schema=schema,
                 )
                 place += int(sizes.sum())
+        encode.forget_rare()  # the worker process lives on, and other work needs its memory
 
     return run
 
