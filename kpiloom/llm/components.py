@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterator
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from kpiloom.llm.rows import stored
 
+#: Links that one task joins at once.
+TASK_LINKS = 100_000
+
 
 def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the smallest node connected to it here."""
@@ -29,7 +33,7 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root[max(a, b)] = min(a, b)
     nodes = [x for x in root if find(x) != x]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.array([root[x] for x in nodes], np.int64)), pa.array(np.array(nodes, np.int64))], names=["a", "b"]
+        [pa.array(np.array([find(x) for x in nodes], np.int64)), pa.array(np.array(nodes, np.int64))], names=["a", "b"]
     )
 
 
@@ -40,15 +44,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     round every task first joins what its own share of the links connects. Then each node goes
     over to its first neighbour, in an order that changes from round to round, which keeps
     connected what was connected and removes a constant share of the nodes. Neighbours are
-    reduced to partial minima, so a node with very many links is no bottleneck.
+    reduced to partial minima, so a node with very many links is no bottleneck. A round takes as
+    many tasks as its links need; the last ones need one, which joins all that is left.
     """
+    here = "a long, b long"
     links = links.select("a", "b").where("a != b")
     rounds: list[DataFrame] = []
     orders = random.Random(7)
     while True:
-        here = "a long, b long"
-        links = stored(links.mapInArrow(_contracted, here).repartition("b").mapInArrow(_contracted, here))
-        if links.isEmpty():
+        links = stored(links.mapInArrow(_contracted, here))
+        tasks = math.ceil(links.count() / TASK_LINKS)
+        if tasks == 0:
+            break
+        links = stored(links.repartition(tasks, "b").mapInArrow(_contracted, here))
+        if tasks == 1:  # every node has one link, to the smallest node of its component
+            ends = links.select(F.col("b").alias("node"), F.col("a").alias("label"))
+            ends = ends.unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct())
+            if not rounds:
+                return ends.withColumnRenamed("label", "component")
+            rounds.append(ends)
             break
         order = F.lit(orders.getrandbits(62) if rounds else 0)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
