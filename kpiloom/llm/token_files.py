@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kpiloom.session import checkpoint_dir, ship_library
 
 #: Encoded words that a task remembers before it starts anew; this only saves time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: What Python takes for letters or blanks, but tokenizers join with the mark after it: ``_``,
 #: separators, and letters that end in a mark of their own when normalized or in lower case.
 _JOINING = (
@@ -34,6 +34,11 @@ _JOINING = (
 #: Marks after a word; an apostrophe can belong to it.
 _MARKS = re.compile(rf"(?<![{_JOINING}])[!-&(-/:-@\[-`{{-~]+$")
 _MARKED = re.compile(rf"[.,](?<=[^\w\s].|[{_JOINING}].) ")
+#: Byte-level models see each byte as a character; bytes that don't print have those from 256 on, in order.
+_HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN_BYTES)}
+#: Letters before this one are normalized as they stand.
+_LATIN_END = "\u0250"
 FILE_SCHEMA = "doc_id long, part int, place long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -44,13 +49,15 @@ ORC_OPTIONS = {
 }
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """From texts to their ids, as 32-bit integers.
 
     Equal to encoding the whole text with the tokenizers library, for tokenizers that fold case,
     drop white space and cut words where letters end: such words are encoded once and
-    remembered. Texts that may hold special tokens are encoded whole. Most words of a corpus occur
-    once, so only those met again stay in memory between tasks.
+    remembered. Texts that may hold special tokens are encoded whole.
+
+    The dictionary holds the words met twice. Most words of a corpus occur once; these are in
+    ``fresh`` and leave with the task.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -58,38 +65,39 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.once: set[str] = set()
-        # where words of a-z reach the model as they are, asking it directly is several times faster
-        probes = ["a", "the", "zq", "internationalization"]
+        self.model = self.tokenizer.model
+        self.fresh: dict[str, bytes] = {}
+        # where Latin words reach the model byte by byte, asking it directly is several times faster
+        probes = ["a", "the", "zq", "internationalization", "été", "straße", "àñŷ"]
         self.direct = all(self._direct(w) == self._whole(w) for w in probes)
 
     def _direct(self, word: str) -> bytes:
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def forget_rare(self) -> None:
-        """Free the words that occurred in one batch of texts only."""
-        for word in self.once:
-            del self.known[word]
-        self.once.clear()
-
-    def _learn(self, new: set[str]) -> None:
-        cut = {}
-        for part in new:
-            tail = _MARKS.search(part)
-            if tail and part[: tail.start()].isalpha():
-                cut[part] = part[: tail.start()], tail[0]
-        plain = new.difference(cut).union(*cut.values()).difference(self.known)
-        direct = {w for w in plain if w.isascii() and w.isalpha()} if self.direct else set()
-        self.known.update((w, self._direct(w)) for w in direct)
-        words = list(plain - direct)
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update(zip(words, (array("I", x.ids).tobytes() for x in found), strict=True))
-        self.known.update((part, self.known[head] + self.known[tail]) for part, (head, tail) in cut.items())
-        self.once |= plain | cut.keys()
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a word that isn't known for good: encode it, or on its second time keep it."""
+        ids = self.fresh.pop(word, None)
+        if ids is not None:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+            return ids
+        if word.isalpha():
+            latin = self.direct and (word.isascii() or max(word) < _LATIN_END and word == word.lower())
+            ids = self._direct(word) if latin else self._whole(word)
+        else:
+            tail = _MARKS.search(word)
+            cut = tail and word[: tail.start()].isalpha()
+            ids = self[word[: tail.start()]] + self[tail[0]] if cut else self._whole(word)
+        if len(self.fresh) >= REMEMBERED_WORDS:
+            self.fresh.clear()
+        self.fresh[word] = ids
+        return ids
 
     def _parts(self, text: str) -> list[str] | None:
         """Words of a text, or none if it has to be encoded whole."""
@@ -102,22 +110,11 @@ class WordEncoder:
         return folded.split(" ")
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [self._parts(text) for text in texts]
-        new = set().union(*(p for p in parts if p is not None))
-        self.once -= new
-        missing = new.difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.forget_rare()
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known.clear()
-            missing = new
-        if missing:
-            self._learn(missing)
-        word = self.known.__getitem__
-        return [
-            b"".join(map(word, p)) if p is not None else self._whole(t)
-            for t, p in zip(texts, parts, strict=True)
-        ]
+        found = []
+        for text in texts:
+            parts = self._parts(text)
+            found.append(b"".join(map(self.__getitem__, parts)) if parts is not None else self._whole(text))
+        return found
 
 
 @functools.lru_cache(maxsize=1)
@@ -148,7 +145,7 @@ def _encoded(tokenizer_json: str, end_id: int):
                     schema=schema,
                 )
                 place += int(sizes.sum())
-        encode.forget_rare()  # the worker process lives on, and other work needs its memory
+        encode.fresh.clear()  # the worker process lives on, and other work needs its memory
 
     return run
 
