@@ -21,8 +21,14 @@ from kpiloom.session import checkpoint_dir
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """Store the documents with a key of each row as ``doc_id``, since their own ids can be missing or repeated."""
-    return stored(docs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
+    """Make ``doc_id`` a key of each row, and keep the documents' own ids aside.
+
+    Own ids serve as they are if each names one row. Where some are missing or repeated, the documents
+    are stored with new keys, which would change if they were computed again.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    docs = docs.withColumn("_own_id", F.col("doc_id"))
+    return docs if rows == ids else stored(docs.withColumn("doc_id", F.monotonically_increasing_id()))
 
 
 def _without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
