@@ -38,3 +38,14 @@ def with_columns_by_id(docs: DataFrame, facts: DataFrame) -> DataFrame:
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the rows whose ``doc_id`` is in ``ids``; rows without an id stay."""
     return docs.join(sized(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Make ``doc_id`` a key of each row, and keep the documents' own ids as ``_own_id``.
+
+    Own ids serve as they are if each names one row. Where some are missing or repeated, the documents
+    are stored with new keys, which would change if they were computed again.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    docs = docs.withColumn("_own_id", F.col("doc_id"))
+    return docs if rows == ids else stored(docs.withColumn("doc_id", F.monotonically_increasing_id()))

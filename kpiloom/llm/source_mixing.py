@@ -3,23 +3,26 @@
 The documents of a source are cut into blocks of equal length. Proportionate-fair (Pfair)
 scheduling gives each block a release time and a deadline from the source's weight, and the
 released block with the earliest deadline comes next. At every point of the order, each source
-then is less than one block away from its target. The weights are whole shares of a period, so
-one period is scheduled, and every task places its documents by arithmetic.
+then is less than one block away from its target. The schedule repeats after a period in which
+each source has a whole number of blocks, so one period is planned, and every task places its
+documents by arithmetic.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm.rows import stored, with_columns_by_id
+from kpiloom.llm.rows import sized, stored, with_row_keys
 
 BLOCK_CHARS = 100_000
-#: Slots of a period per source, at least; weights are rounded to whole slots.
-SLOTS_PER_SOURCE = 100
+#: Longest period in blocks. Weights with a common denominator up to this number are kept exactly;
+#: others are off by less than one block in so many.
+PERIOD = 100_000
 #: Without given weights, a source weighs its length to this power, which lifts small sources.
 TEMPERATURE = 0.7
 #: Documents per group in which lengths are summed up in order.
@@ -27,15 +30,19 @@ GROUP_ROWS = 1_000
 
 
 def whole_shares(weights: dict[str, float]) -> dict[str, int]:
-    """Shares of a period in whole slots, at least one each, that sum up to the period."""
-    period, total = SLOTS_PER_SOURCE * len(weights), sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + math.floor(x) for s, x in exact.items()}
-    rest = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s))
-    for source in rest[: period - sum(shares.values())]:
+    """Blocks of each source in a period, in the proportions of ``weights``, at least one each."""
+    total = sum(weights.values())
+    near = {s: Fraction(w / total).limit_denominator(PERIOD) for s, w in weights.items()}
+    period = math.lcm(*(x.denominator for x in near.values()))
+    if period <= PERIOD and sum(near.values()) == 1 and all(near.values()):
+        return {s: int(x * period) for s, x in near.items()}
+    period = max(PERIOD, len(weights))
+    shares = {s: max(1, math.floor(period * w / total)) for s, w in weights.items()}
+    spare = period - sum(shares.values())
+    rest = sorted(weights, key=lambda s: (shares[s] - period * weights[s] / total, s))
+    for source in rest[: max(spare, 0)]:
         shares[source] += 1
-    return shares
+    return shares  # sources that need less than one block lengthen the period
 
 
 def schedule(shares: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
@@ -67,8 +74,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
     (the block's place in the mix), ``release``, ``deadline``, ``place`` (the document's first
     character in its source) and ``on_target``: whether all sources still have blocks at that
     slot; later ones carry on alone. The order of the mix is by ``slot`` and ``place``. Nothing is
-    dropped or repeated. A null source is a source named ``""``, and so is one without a weight.
-    Null texts have length 0.
+    dropped or repeated. A null source is a source named ``""``, and so are all without a weight,
+    or, where none are given, all too small for a block in each period. Null texts have length 0.
+    Rows without an id are spread over their source like others.
     """
     source = F.coalesce("source", F.lit(""))
     if weights is not None:
@@ -77,8 +85,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
         F.col("doc_id").cast("long").alias("doc_id"),
         source.alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id()), "text").alias("mark"),
     )
-    rows = stored(rows.withColumn("mark", F.xxhash64("doc_id")))
+    rows = stored(rows)
+    if weights is None:  # at most PERIOD sources can be large enough
+        sizes = rows.groupBy("source").agg(F.pow(F.greatest(F.sum("n_chars"), F.lit(1)), F.lit(TEMPERATURE)).alias("weight"))
+        sizes = stored(sizes)
+        least = (sizes.agg(F.sum("weight")).first()[0] or 0) / PERIOD
+        small = sizes.where(F.col("weight") < least).select("source", F.lit("").alias("pooled"))
+        rows = rows.join(sized(small), "source", "left").withColumn("source", F.coalesce("pooled", "source")).drop("pooled")
     groups = max(1, rows.count() // GROUP_ROWS)
     rows = rows.withColumn("group", F.pmod("mark", F.lit(groups)))
     sums = rows.groupBy("source", "group").agg(F.sum("n_chars").alias("chars"))
@@ -123,9 +138,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs`` with all their columns, partitioned and sorted in the order of the mix."""
-    order = mix_sources(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_order"))
-    rows = with_columns_by_id(docs, order)
+    """The rows of ``docs`` with all their columns, partitioned and sorted in the order of the mix.
+
+    Each row has a place of its own, also where ids are missing or repeated.
+    """
+    rows = with_row_keys(docs)
+    order = mix_sources(rows, weights).select("doc_id", F.struct("slot", "place", "doc_id").alias("_order"))
+    rows = rows.join(sized(order), "doc_id").withColumn("doc_id", F.col("_own_id"))
     return rows.repartitionByRange("_order").sortWithinPartitions("_order").select(*docs.columns)
 
 
