@@ -14,23 +14,12 @@ from pyspark.sql import functions as F
 from kpiloom.llm.decontamination import find_contamination
 from kpiloom.llm.language_id import UNKNOWN, identify_languages
 from kpiloom.llm.ngram_join import ngram_components
-from kpiloom.llm.rows import stored, without_ids
+from kpiloom.llm.rows import stored, with_row_keys, without_ids
 from kpiloom.llm.source_mixing import in_mixed_order
 from kpiloom.llm.token_files import read_tokenizer, token_files
 from kpiloom.session import checkpoint_dir
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key of each row, and keep the documents' own ids aside.
-
-    Own ids serve as they are if each names one row. Where some are missing or repeated, the documents
-    are stored with new keys, which would change if they were computed again.
-    """
-    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    docs = docs.withColumn("_own_id", F.col("doc_id"))
-    return docs if rows == ids else stored(docs.withColumn("doc_id", F.monotonically_increasing_id()))
-
-
 def _without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """Drop the rows with the keys in ``dropped``; the others get their own ids back."""
     return without_ids(rows, dropped).withColumn("doc_id", F.col("_own_id")).drop("_own_id")
@@ -38,7 +27,7 @@ def _without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    rows = _with_keys(docs)
+    rows = with_row_keys(docs)
     return _without_keys(rows, identify_languages(rows).where(F.col("lang_pred") == UNKNOWN))
 
 
@@ -47,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Only the texts decide: documents that share an id or have none are compared like others.
     """
-    rows = _with_keys(docs)
+    rows = with_row_keys(docs)
     linked = stored(ngram_components(rows).where("doc_id != component_id").select("doc_id", "component_id"))
     firsts = linked.select(F.col("component_id").alias("doc_id"), "component_id").distinct()
     members = stored(rows.select("doc_id", "_own_id").join(linked.unionByName(firsts), "doc_id"))
@@ -59,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    rows = _with_keys(docs)
+    rows = with_row_keys(docs)
     return _without_keys(rows, find_contamination(rows, benchmark).where("contaminated"))
 
 
