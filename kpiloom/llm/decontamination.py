@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.llm.tasks import releasing
 from kpiloom.llm.textblocks import blocks, byte_table, words
 from kpiloom.session import ship_library
 
@@ -99,6 +100,7 @@ class Windows:
 def _matched(windows):
     names = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "items", "near_items"]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: Windows = windows.value
         for batch in batches:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.samples import held_out, training_rows
+from kpiloom.llm.tasks import releasing
 from kpiloom.llm.textblocks import blocks
 from kpiloom.session import ship_library
 
@@ -57,6 +58,7 @@ def _codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return codes
 
 
+@releasing
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -103,6 +105,7 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def _predicted(model):
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, bits = model.value
         for batch in batches:

@@ -7,7 +7,6 @@ run-length encoded in stripes that tasks read in parallel; row indexes and Bloom
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import uuid
@@ -21,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.llm.tasks import releasing
 from kpiloom.session import checkpoint_dir, ship_library
 
 #: Encoded words that a task remembers before it starts anew; this only saves time.
@@ -57,7 +57,7 @@ class WordEncoder(dict):
     remembered. Texts that may hold special tokens are encoded whole.
 
     The dictionary holds the words met twice. Most words of a corpus occur once; these are in
-    ``fresh`` and leave with the task.
+    ``fresh``, which is emptied when it is full.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -117,20 +117,15 @@ class WordEncoder(dict):
         return found
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this worker process, which later tasks use again."""
-    return WordEncoder(tokenizer_json)
-
-
 def _encoded(tokenizer_json: str, end_id: int):
     schema = pa.schema(
         [("doc_id", pa.int64()), ("part", pa.int32()), ("place", pa.int64()), ("n_tokens", pa.int64()), ("tokens", pa.list_(pa.int32()))]
     )
     end = np.array([end_id], "<u4").tobytes()
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, place, part = _encoder(tokenizer_json), 0, TaskContext.get().partitionId()
+        encode, place, part = WordEncoder(tokenizer_json), 0, TaskContext.get().partitionId()
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)
@@ -145,7 +140,6 @@ def _encoded(tokenizer_json: str, end_id: int):
                     schema=schema,
                 )
                 place += int(sizes.sum())
-        encode.fresh.clear()  # the worker process lives on, and other work needs its memory
 
     return run
 
@@ -165,6 +159,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     rows.mapInArrow(_encoded(tokenizer_json, end_id), FILE_SCHEMA).write.options(**ORC_OPTIONS).orc(path)
 
 
+@releasing
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens = batch.column("tokens")
