@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.numeric import nan_to_null
@@ -58,15 +58,16 @@ def order_volume_forecast(kpis: DataFrame, window_months: int = None) -> DataFra
     """
     dated = kpis.where(F.col("year_month_date").isNotNull()).select(
         "site", (F.year("year_month_date") * 12 + F.month("year_month_date") - 1).alias("m"), "orders_count")
-    bounds = dated.groupBy("site").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
+    # months without a row add nothing to the sums with orders, and the other sums follow from the number of months
+    site = Window.partitionBy("site")
+    dated = dated.withColumns({"first_m": F.min("m").over(site), "last_m": F.max("m").over(site)})
     first = F.col("first_m") if window_months is None else F.greatest("first_m", F.col("last_m") - (window_months - 1))
-    span = bounds.select("site", "last_m", F.explode(F.sequence(first, F.col("last_m"))).alias("m"))
-    series = span.join(dated, ["site", "m"], "left").fillna(0, subset=["orders_count"])
     x = (F.col("m") - F.col("last_m")).cast("double")
-    y = F.col("orders_count").cast("double")
-    fit = series.groupBy("site", "last_m").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+    y = F.coalesce("orders_count", F.lit(0)).cast("double")
+    fit = dated.where(F.col("m") >= first).groupBy("site", "last_m").agg(
+        (F.col("last_m") - F.min(first) + 1).cast("long").alias("n"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+    n = F.col("n").cast("double")
+    fit = fit.withColumns({"sx": -n * (n - 1) / 2, "sxx": n * (n - 1) * (2 * n - 1) / 6})
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
     intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")

@@ -1,5 +1,6 @@
 """Order versions, upserts, site spellings, approximations and models against brute force."""
 
+import datetime as dt
 import math
 import os
 import unicodedata
@@ -146,6 +147,23 @@ def test_lead_quantiles_within_rank_tolerance(spark, odd):
             assert ranks and min(abs(k - target) for k in ranks) <= tol
 
 
+def test_forecast_reads_the_monthly_figures_once(spark):
+    from kpiloom.operators import modeling
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [("A", dt.date(2024, 1, 1), 4), ("A", dt.date(2024, 3, 1), 1), ("B", dt.date(2024, 2, 1), 7)]
+    kpis = spark.createDataFrame(rows, "site string, year_month_date date, orders_count long")
+    got = modeling.order_volume_forecast(kpis.mapInArrow(counted, kpis.schema)).collect()
+    assert sorted(map(tuple, got)) == [("A", "2024-04", 0.0, -1.5, 3), ("B", "2024-03", 7.0, 0.0, 1)]
+    assert reads.value == len(rows)
+
+
 def test_forecast_beats_last_value_on_held_out_month(spark, odd):
     from kpiloom.operators import kpi, modeling
 
