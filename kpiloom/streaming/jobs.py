@@ -1,9 +1,9 @@
 """Structured Streaming versions of the KPI and quality jobs.
 
-Rows arrive as streams of order and lot rows in extraction order. Spark keeps the running
-aggregates in its state store and records progress in the query's checkpoint folder, so a
-restarted query resumes from the last committed micro-batch without counting rows twice.
-Results are written with ``foreachBatch`` in a replayable way: each micro-batch replaces the
+Rows arrive as streams of order and lot rows in extraction order. Spark records progress in the
+query's checkpoint folder, where the running totals are kept as tables, too. So a restarted query
+resumes from the last committed micro-batch without counting rows twice, and a micro-batch costs
+what its rows cost, however many shuffle partitions the session has. Results are written with ``foreachBatch`` in a replayable way: each micro-batch replaces the
 result folder with the full current table (the KPI tables have one row per site and month,
 so the complete result is small), which makes a replayed batch harmless.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kpiloom.functions.dates import month_end, parse_time_lenient
 from kpiloom.functions.numeric import from_money, money, round_half_even
 from kpiloom.operators import history, kpi, quality
+from kpiloom.sinks.running_totals import add_batch, add_new_keys
 from kpiloom.sinks.state_table import merge_batch
 from kpiloom.sources.tables import read_existing
 
@@ -46,9 +47,9 @@ def _stream_rows(orders: DataFrame, production: DataFrame) -> DataFrame:
     return o.unionByName(p)
 
 
-def running_kpis(orders: DataFrame, production: DataFrame) -> DataFrame:
-    """Running monthly KPI state per site and month over both streams (one aggregation)."""
-    return _stream_rows(orders, production).groupBy("site", "year_month").agg(
+def _kpi_sums(rows: DataFrame) -> DataFrame:
+    """Sums behind the monthly KPIs per site and month, over rows of both tables (one aggregation)."""
+    return rows.groupBy("site", "year_month").agg(
         *_order_state_measures(),
         F.sum("percent_complete").alias("pct_sum"),
         F.count("percent_complete").alias("pct_n"),
@@ -57,26 +58,21 @@ def running_kpis(orders: DataFrame, production: DataFrame) -> DataFrame:
     )
 
 
-def _replace_folder(path):
-    def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def start_kpi_stream(orders: DataFrame, production: DataFrame, out_path: str, checkpoint: str,
                      available_now: bool = False):
     """Start the continuous monthly KPI query; the current table is kept at ``out_path``.
 
     Late rows are included however late: the running state never drops a month.
     """
-    state = running_kpis(orders, production)
-    return _start(kpi.finish_sums(state).writeStream.outputMode("complete")
-                  .option("checkpointLocation", checkpoint).foreachBatch(_replace_folder(out_path)), available_now)
+    def write(batch: DataFrame, batch_id: int):
+        totals = add_batch(_kpi_sums(batch), ["site", "year_month"], os.path.join(checkpoint, "totals"), batch_id)
+        kpi.finish_sums(totals).write.mode("overwrite").parquet(out_path)
+
+    return _start(_stream_rows(orders, production), write, checkpoint, available_now)
 
 
-def running_order_kpis_with_cutoff(orders: DataFrame, close_days: int = 120) -> DataFrame:
-    """Running order KPI state where each creation month closes ``close_days`` after its end.
+def order_sums_with_cutoff(orders: DataFrame, close_days: int = 120) -> DataFrame:
+    """Sums behind the order KPIs where each creation month closes ``close_days`` after its end.
 
     A row is accepted when its creation date parses and it was extracted no later than the
     month's closing time; later rows are counted as dropped. ``max_extracted`` tracks how far
@@ -106,7 +102,8 @@ def finish_order_kpis(state: DataFrame) -> DataFrame:
         F.coalesce(from_money("cost_sum"), F.lit(0.0)).alias("cost_total"))
 
 
-def _start(writer, available_now: bool):
+def _start(rows: DataFrame, write, checkpoint: str, available_now: bool):
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -121,57 +118,46 @@ def start_order_kpis_cutoff_stream(orders: DataFrame, out_dir: str, checkpoint:
     * ``closed``: months emitted once closed (closing time passed by the extraction clock),
       each written once with its final figures.
     """
-    state = running_order_kpis_with_cutoff(orders, close_days)
     kpis_path, dropped_path, closed_path = (os.path.join(out_dir, n) for n in ("kpis", "dropped_late", "closed"))
 
     def write(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        batch = batch.persist()
-        finish_order_kpis(batch.where(F.col("accepted_rows") > 0)).write.mode("overwrite").parquet(kpis_path)
-        batch.where(F.col("dropped_late_rows") > 0).select("site", "year_month", "dropped_late_rows") \
+        totals = add_batch(order_sums_with_cutoff(batch, close_days), ["site", "year_month"],
+                           os.path.join(checkpoint, "totals"), batch_id)
+        finish_order_kpis(totals.where(F.col("accepted_rows") > 0)).write.mode("overwrite").parquet(kpis_path)
+        totals.where(F.col("dropped_late_rows") > 0).select("site", "year_month", "dropped_late_rows") \
             .write.mode("overwrite").parquet(dropped_path)
-        clock = batch.agg(F.max("max_extracted")).first()[0]
+        clock = totals.agg(F.max("max_extracted")).first()[0]
         if clock is not None:
-            closed = batch.where((F.col("accepted_rows") > 0) & (F.col("close_at") < F.lit(clock)))
+            closed = totals.where((F.col("accepted_rows") > 0) & (F.col("close_at") < F.lit(clock)))
             closed = finish_order_kpis(closed).withColumn("closed_in_batch", F.lit(batch_id).cast("long"))
             seen = read_existing(spark, closed_path, closed.schema)
             if seen is not None:
                 closed = closed.join(seen, ["site", "year_month"], "left_anti")
             closed.write.mode("append").parquet(closed_path)
-        batch.unpersist()
 
-    return _start(state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-                  .foreachBatch(write), available_now)
+    return _start(orders, write, checkpoint, available_now)
 
 
-def running_quality_counts(orders: DataFrame, production: DataFrame) -> DataFrame:
-    """Cumulative violation counts of the five rules over both streams.
-
-    Rule 3 counts rows whose id was seen before: all rows minus first sightings, where the
-    first sightings come from streaming de-duplication on ``order_id`` (its state keeps every
-    id seen so far, null included, across restarts).
-    """
+def _quality_rows(orders: DataFrame, production: DataFrame) -> DataFrame:
+    """Order and lot rows as one stream: the order's id, and 1 for each rule that the row breaks by itself."""
+    none = F.lit(0).cast("long")
     o = orders.select(
-        F.lit(1).alias("rows"), F.col("order_id").isNull().cast("long").alias("r1"),
-        F.col("created_at").isNull().cast("long").alias("r2"), quality.negative_cost().cast("long").alias("r4"),
-        F.lit(0).alias("first_seen"), F.lit(0).cast("long").alias("r5"))
-    first = orders.select("order_id").dropDuplicates(["order_id"]).select(
-        F.lit(0).alias("rows"), F.lit(0).cast("long").alias("r1"), F.lit(0).cast("long").alias("r2"),
-        F.lit(0).cast("long").alias("r4"), F.lit(1).alias("first_seen"), F.lit(0).cast("long").alias("r5"))
+        "order_id", F.lit(1).cast("long").alias("rows"), F.col("order_id").isNull().cast("long").alias("r1"),
+        F.col("created_at").isNull().cast("long").alias("r2"), quality.negative_cost().cast("long").alias("r4"), none.alias("r5"))
     p = production.select(
-        F.lit(0).alias("rows"), F.lit(0).cast("long").alias("r1"), F.lit(0).cast("long").alias("r2"),
-        F.lit(0).cast("long").alias("r4"), F.lit(0).alias("first_seen"),
-        quality.percent_out_of_range().cast("long").alias("r5"))
-    return o.unionByName(first).unionByName(p).agg(
-        F.sum("rows").alias("rows"), F.sum("first_seen").alias("distinct_ids"),
-        F.sum("r1").alias("r1"), F.sum("r2").alias("r2"), F.sum("r4").alias("r4"), F.sum("r5").alias("r5"))
+        F.lit(None).cast("long").alias("order_id"), none.alias("rows"), none.alias("r1"), none.alias("r2"),
+        none.alias("r4"), quality.percent_out_of_range().cast("long").alias("r5"))
+    return o.unionByName(p)
 
 
 def finish_quality_counts(counts: DataFrame) -> DataFrame:
-    """The five-row quality report from the running counts."""
-    c = counts.select(
-        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("r1", "r2", "r4", "r5")],
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.coalesce(F.col("distinct_ids"), F.lit(0))).cast("long").alias("r3"))
+    """The five-row quality report from the running counts.
+
+    Rule 3 counts rows whose id was seen before: all rows minus first sightings, null being an id, too.
+    """
+    c = counts.select(*[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in ("rows", "r1", "r2", "r4", "r5")], "distinct_ids")
+    c = c.withColumn("r3", F.col("rows") - F.col("distinct_ids") - (F.col("r1") > 0).cast("long"))
     o = quality._rule_rows(c, quality.ORDER_RULES, "site_orders")
     p = quality._rule_rows(c, quality.PRODUCTION_RULES, "production_lots")
     return o.unionByName(p).withColumn("failed", F.col("violations") > 0)
@@ -179,12 +165,18 @@ def finish_quality_counts(counts: DataFrame) -> DataFrame:
 
 def start_quality_stream(orders: DataFrame, production: DataFrame, out_path: str, checkpoint: str,
                          available_now: bool = False):
-    """Start the running quality-count query; the current report is kept at ``out_path``."""
+    """Start the running quality-count query; the current report is kept at ``out_path``.
+
+    Every order id seen so far is kept in a table of the checkpoint folder, across restarts.
+    """
     def write(batch: DataFrame, batch_id: int):
-        finish_quality_counts(batch).write.mode("overwrite").parquet(out_path)
+        sums = batch.agg(*[F.sum(c).alias(c) for c in ("rows", "r1", "r2", "r4", "r5")])
+        totals = add_batch(sums, [], os.path.join(checkpoint, "totals"), batch_id)
+        seen = add_new_keys(batch.select("order_id"), os.path.join(checkpoint, "seen_orders"), batch_id)
+        counts = totals.crossJoin(seen.agg(F.count(F.lit(1)).alias("distinct_ids")))
+        finish_quality_counts(counts).write.mode("overwrite").parquet(out_path)
 
-    return _start(running_quality_counts(orders, production).writeStream.outputMode("complete")
-                  .option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+    return _start(_quality_rows(orders, production), write, checkpoint, available_now)
 
 
 def start_orders_upsert_stream(orders: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
@@ -196,5 +188,4 @@ def start_orders_upsert_stream(orders: DataFrame, table_path: str, checkpoint: s
     def write(batch: DataFrame, batch_id: int):
         merge_batch(batch.select(*history.ORDER_COLUMNS), table_path)
 
-    return _start(orders.where(F.col("order_id").isNotNull()).writeStream
-                  .option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+    return _start(orders.where(F.col("order_id").isNotNull()), write, checkpoint, available_now)

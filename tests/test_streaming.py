@@ -6,6 +6,7 @@ from compare import rows_key
 
 from kpiloom.operators import history, kpi, quality
 from kpiloom.schemas import PRODUCTION_LOTS, SITE_ORDERS
+from kpiloom.sinks import running_totals
 from kpiloom.sinks.state_table import read_state_table
 from kpiloom.streaming import jobs
 from test_dirty_fixture import LOTS, ORDERS, T0
@@ -46,3 +47,40 @@ def test_upsert_stream_keeps_latest_rows(spark, scratch):
     got = read_state_table(spark, table).select(*history.ORDER_COLUMNS)
     expected = history.orders_latest_state(spark.read.parquet(op))
     assert rows_key(got.collect()) == rows_key(expected.collect())
+
+
+def test_a_batch_writes_few_files_however_many_partitions_a_shuffle_has(spark, scratch):
+    op, lp = os.path.join(scratch, "o"), os.path.join(scratch, "l")
+    _arrivals(spark, ORDERS, SITE_ORDERS, op, pieces=1)
+    _arrivals(spark, LOTS, PRODUCTION_LOTS, lp, pieces=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        orders, lots = _stream(spark, op, SITE_ORDERS), _stream(spark, lp, PRODUCTION_LOTS)
+        queries = [
+            jobs.start_kpi_stream(orders, lots, f"{scratch}/kpis", f"{scratch}/c0", available_now=True),
+            jobs.start_quality_stream(orders, lots, f"{scratch}/dq", f"{scratch}/c1", available_now=True),
+            jobs.start_order_kpis_cutoff_stream(orders, f"{scratch}/cutoff", f"{scratch}/c2", available_now=True)]
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for k in range(3):
+        files = [name for _, _, names in os.walk(f"{scratch}/c{k}") for name in names if not name.startswith(".")]
+        batches = [name for name in os.listdir(f"{scratch}/c{k}/commits") if not name.startswith(".")]
+        assert len(files) < 20 * len(batches)
+
+
+def test_totals_and_keys_count_a_repeated_batch_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(running_totals, "JOINED", 2)
+    batches = [[1, 2, None], [2, 3], [], [3, 3, 4], [1, 5], [6], [6, 7], [8]]
+    seen, total = set(), 0
+    for number, ids in enumerate(batches):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long")
+        seen |= set(ids) - {None}
+        total += len(ids)
+        for _ in range(2):
+            sums = rows.groupBy().count()
+            assert running_totals.add_batch(sums, [], f"{scratch}/totals", number).first()[0] == total
+            keys = [r.id for r in running_totals.add_new_keys(rows, f"{scratch}/keys", number).collect()]
+            assert sorted(keys) == sorted(seen)
