@@ -3,14 +3,17 @@
 Rows arrive as streams of order and lot rows in extraction order. Spark records progress in the
 query's checkpoint folder, where the running totals are kept as tables, too. So a restarted query
 resumes from the last committed micro-batch without counting rows twice, and a micro-batch costs
-what its rows cost, however many shuffle partitions the session has. Results are written with ``foreachBatch`` in a replayable way: each micro-batch replaces the
-result folder with the full current table (the KPI tables have one row per site and month,
-so the complete result is small), which makes a replayed batch harmless.
+what its rows cost, however many shuffle partitions the session has. Results are written with
+``foreachBatch`` in a replayable way: each micro-batch replaces the result folder with the full
+current table (the KPI tables have one row per site and month, so the complete result is small),
+which makes a replayed batch harmless. Steps of a batch that don't need each other run side by side.
 """
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import month_end, parse_time_lenient
@@ -109,6 +112,13 @@ def _start(rows: DataFrame, write, checkpoint: str, available_now: bool):
     return writer.start()
 
 
+def _side_by_side(spark: SparkSession, *steps) -> list:
+    """Results of ``steps``, run at once: small writes leave most of a cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        # a thread of its own for each step, so that stopping the query stops its jobs, too
+        return [future.result() for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def start_order_kpis_cutoff_stream(orders: DataFrame, out_dir: str, checkpoint: str, close_days: int = 120,
                                    available_now: bool = False):
     """Start the order KPI query with month closing; writes three outputs under ``out_dir``.
@@ -171,8 +181,10 @@ def start_quality_stream(orders: DataFrame, production: DataFrame, out_path: str
     """
     def write(batch: DataFrame, batch_id: int):
         sums = batch.agg(*[F.sum(c).alias(c) for c in ("rows", "r1", "r2", "r4", "r5")])
-        totals = add_batch(sums, [], os.path.join(checkpoint, "totals"), batch_id)
-        seen = add_new_keys(batch.select("order_id"), os.path.join(checkpoint, "seen_orders"), batch_id)
+        totals, seen = _side_by_side(
+            batch.sparkSession,
+            lambda: add_batch(sums, [], os.path.join(checkpoint, "totals"), batch_id),
+            lambda: add_new_keys(batch.select("order_id"), os.path.join(checkpoint, "seen_orders"), batch_id))
         counts = totals.crossJoin(seen.agg(F.count(F.lit(1)).alias("distinct_ids")))
         finish_quality_counts(counts).write.mode("overwrite").parquet(out_path)
 
