@@ -134,11 +134,18 @@ def start_order_kpis_cutoff_stream(orders: DataFrame, out_dir: str, checkpoint:
         spark = batch.sparkSession
         totals = add_batch(order_sums_with_cutoff(batch, close_days), ["site", "year_month"],
                            os.path.join(checkpoint, "totals"), batch_id)
-        finish_order_kpis(totals.where(F.col("accepted_rows") > 0)).write.mode("overwrite").parquet(kpis_path)
-        totals.where(F.col("dropped_late_rows") > 0).select("site", "year_month", "dropped_late_rows") \
-            .write.mode("overwrite").parquet(dropped_path)
-        clock = totals.agg(F.max("max_extracted")).first()[0]
-        if clock is not None:
+
+        def write_kpis():
+            finish_order_kpis(totals.where(F.col("accepted_rows") > 0)).write.mode("overwrite").parquet(kpis_path)
+
+        def write_dropped():
+            totals.where(F.col("dropped_late_rows") > 0).select("site", "year_month", "dropped_late_rows") \
+                .write.mode("overwrite").parquet(dropped_path)
+
+        def add_closed():
+            clock = totals.agg(F.max("max_extracted")).first()[0]
+            if clock is None:
+                return
             closed = totals.where((F.col("accepted_rows") > 0) & (F.col("close_at") < F.lit(clock)))
             closed = finish_order_kpis(closed).withColumn("closed_in_batch", F.lit(batch_id).cast("long"))
             seen = read_existing(spark, closed_path, closed.schema)
@@ -146,6 +153,8 @@ def start_order_kpis_cutoff_stream(orders: DataFrame, out_dir: str, checkpoint:
                 closed = closed.join(seen, ["site", "year_month"], "left_anti")
             closed.write.mode("append").parquet(closed_path)
 
+        _side_by_side(spark, write_kpis, write_dropped, add_closed)
+
     return _start(orders, write, checkpoint, available_now)
 
 
