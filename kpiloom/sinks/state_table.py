@@ -6,8 +6,8 @@ before or after a merge, and a merge that stops halfway leaves the table as it w
 is the latest is a maximum, so merging a batch again changes nothing, and batches may be merged
 one by one or together.
 
-Folders that a larger merge has taken over are no longer named; the store's retention rules
-remove them. One writer at a time may merge into a table.
+Reading puts the few folders together. Folders that a larger merge has taken over are no longer
+named; the store's retention rules remove them. One writer at a time may merge into a table.
 """
 
 import datetime as _dt
@@ -20,6 +20,8 @@ from kpiloom.operators.history import latest_by_key
 from kpiloom.sources.tables import read_existing
 
 COMMIT_SCHEMA = "version long, merged_before timestamp_ntz, folders array<string>, sizes array<long>"
+#: Folders of similar size that a merge joins into one; reading puts fewer than that together.
+JOINED_FOLDERS = 8
 
 
 def add_commit(spark: SparkSession, path: str, values: tuple, schema: str) -> None:
@@ -37,17 +39,17 @@ def merge_batch(batch: DataFrame, path: str, key: str = "order_id", order_col: s
                 merged_before: _dt.datetime = None) -> None:
     """Merge ``batch`` into the table at ``path``, which the first merge creates.
 
-    Folders of similar size are joined on the way, so a row is rewritten a number of times that
-    grows with the logarithm of the number of merges. ``merged_before`` records up to which
-    extraction time the table is complete.
+    Once there are ``JOINED_FOLDERS`` folders of similar size, they are joined, so a row is rewritten
+    a number of times that grows with the logarithm of the number of merges, and a small batch doesn't
+    rewrite a large table. ``merged_before`` records up to which extraction time the table is complete.
     """
     spark = batch.sparkSession
     last = last_commit(spark, f"{path}/commits", COMMIT_SCHEMA)
     version, folders, sizes = (last.version + 1, last.folders, last.sizes) if last else (0, [], [])
-    keep = len(folders) - 1
-    while keep > 0 and sizes[keep - 1] < 2 * sum(sizes[keep:]):
+    keep = len(folders)
+    while keep > 0 and sizes[keep - 1] < 4 * max(1, sizes[-1]):
         keep -= 1
-    if keep < len(folders) - 1:
+    if len(folders) - keep >= JOINED_FOLDERS - 1:
         batch = _rows(spark, path, folders[keep:]).unionByName(batch)
         folders, sizes = folders[:keep], sizes[:keep]
     folder = f"rows-{uuid.uuid4().hex}"
@@ -67,7 +69,10 @@ def read_state_table(spark: SparkSession, path: str, key: str = "order_id", orde
     if last is None:
         raise ValueError(f"no batch has been merged into {path}")
     rows = _rows(spark, path, last.folders)
-    return rows if len(last.folders) == 1 else latest_by_key(rows, key, order_col).select(*rows.columns)
+    if len(last.folders) == 1:
+        return rows
+    # a folder has a key once, so reducing rows before the shuffle would only cost a sort
+    return latest_by_key(rows.repartition(key), key, order_col).select(*rows.columns)
 
 
 def merge_pending_days(rows: DataFrame, path: str, until: _dt.date = None, key: str = "order_id",
